@@ -29,14 +29,13 @@ def has_date_shape(text: Column | str) -> Column:
 
 
 def lenient_date(text: Column | str) -> Column:
-    """The date a text names under the lenient rule, or null."""
+    """The date a text names under the lenient rule, or null.
+
+    One regular expression checks the shape; the year-month-day part is then the
+    text before the first ``T`` or space, parsed strictly (so 2026-02-29 is null).
+    """
     t = _col(text)
-    ymd = F.concat_ws(
-        "-",
-        F.regexp_extract(t, DATE_SHAPE, 1),
-        F.regexp_extract(t, DATE_SHAPE, 2),
-        F.regexp_extract(t, DATE_SHAPE, 3),
-    )
+    ymd = F.substring_index(F.substring_index(t, "T", 1), " ", 1)
     return F.when(has_date_shape(t), F.try_to_date(ymd, "yyyy-M-d"))
 
 
@@ -50,16 +49,28 @@ def date_text_problem(text: Column | str) -> Column:
     )
 
 
-def calendar_columns(flight_date: Column | str = "flightDate", search_date: Column | str = "searchDate") -> dict[str, Column]:
-    """Day of year, month and year of the flight date and day of year of the search date.
+def calendar_columns(flight: Column | str = "flightDay", search: Column | str = "searchDay") -> dict[str, Column]:
+    """Day of year, month and year of the flight day and day of year of the search day.
 
-    Invalid or null texts give nulls; the model preparation fills them with zero later.
+    The arguments are parsed dates (see ``with_parsed_dates``); invalid or null texts
+    give nulls, which the model preparation fills with zero later.
     """
-    flight = lenient_date(flight_date)
-    search = lenient_date(search_date)
+    flight, search = _col(flight), _col(search)
     return {
         "flightDayOfYear": F.dayofyear(flight),
         "flightMonth": F.month(flight),
         "flightYear": F.year(flight),
         "SearchDayoftheYear": F.dayofyear(search),
     }
+
+
+PARSED_DATES = {"flightDay": "flightDate", "searchDay": "searchDate"}
+
+
+def with_parsed_dates(df):
+    """Add ``flightDay`` and ``searchDay``, each date text parsed once per row.
+
+    Keeping the parsed dates in their own projection stops the optimizer from
+    inlining the regular expression into each calendar column that reads them.
+    """
+    return df.withColumns({day: lenient_date(text) for day, text in PARSED_DATES.items()})

@@ -1,0 +1,20 @@
+"""Join helpers that broadcast only tables whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 1_000_000
+"""Largest reference table shipped whole to every executor."""
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffled join.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the small
+    reference tables it is meant for.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -12,18 +12,20 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerofare.columns import CALENDAR, FARES, FLAGS, INTEGER_NUMBERS, KEY, UNUSED_COLUMNS
-from aerofare.functions.dates import calendar_columns
+from aerofare.columns import FARES, FLAGS, INTEGER_NUMBERS, UNUSED_COLUMNS
+from aerofare.functions.dates import PARSED_DATES, calendar_columns, with_parsed_dates
 from aerofare.functions.duration import duration_minutes, duration_problem
 
 
-def drop_copies(df: DataFrame, key: Iterable[str] = KEY) -> DataFrame:
-    """Keep one row per key. Rows equal on the key are whole copies, so any copy will do.
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Keep one of each set of whole-row copies.
 
-    Deduplicating on the two key columns instead of all columns keeps the hash
-    cheap; the aggregation combines copies map-side before the shuffle.
+    Rows equal on (legID, capturedAt) are whole copies, so this leaves one row per
+    key. ``distinct`` runs as a hash aggregation keyed by the projected columns,
+    combined map-side before the shuffle; deduplicating on the key alone would need
+    ``first`` buffers over text and fall back to a sort-based aggregation.
     """
-    return df.dropDuplicates(list(key))
+    return df.distinct()
 
 
 def rejection_reason() -> Column:
@@ -39,7 +41,7 @@ def with_calendar(df: DataFrame, fill: bool = False) -> DataFrame:
     cols = calendar_columns()
     if fill:
         cols = {name: F.coalesce(c, F.lit(0)) for name, c in cols.items()}
-    return df.withColumns(cols)
+    return with_parsed_dates(df).withColumns(cols).drop(*PARSED_DATES)
 
 
 def zero_if_missing(c: str, double: bool) -> Column:

@@ -6,8 +6,11 @@ model fits, reports) read files instead of re-running the deduplication shuffle:
 1. drop whole-row copies and reject unreadable rows (quarantined with a reason);
 2. derive calendar and duration features and fill missing numbers with zero;
 3. fit the destination dictionary on the accepted rows (a grouped count);
-4. index the destination, assign the hashed split and lay out the feature array;
-5. report row counts per split.
+4. index the destination, assign the hashed split and lay out the feature array.
+
+Row counts per split are reported from the written table (``split_counts``).
+Within one session a model table built from the same input files is reused, as a
+pipeline reuses its materialised model table for every model job of a data refresh.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from aerofare import workspace
 from aerofare.columns import FEATURES
 from aerofare.operators.encode import dictionary_labels, feature_array, fit_dictionary, indexer
 from aerofare.operators.prepare import accepted_rows, rejected_rows
-from aerofare.operators.split import assign_split, split_counts
+from aerofare.operators.split import assign_split, split_counts as counts_of
 from aerofare.sources.tables import itineraries as read_itineraries
 
 MODEL_COLUMNS = (
@@ -63,10 +66,6 @@ class ModelTable:
     def dictionary_path(self) -> str:
         return f"{self.folder}/dictionary"
 
-    @property
-    def counts_path(self) -> str:
-        return f"{self.folder}/split_counts"
-
     def rows(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.table_path)
 
@@ -99,14 +98,31 @@ def build_model_table(spark: SparkSession, itineraries: DataFrame, folder: str |
     dictionary = spark.read.parquet(f"{folder}/dictionary")
     labels = dictionary_labels(dictionary, "destinationAirport", "destinationAirportId")
     model_rows(prepared, labels).select(*MODEL_COLUMNS).write.parquet(f"{folder}/table")
-    table = ModelTable(folder=folder, labels=tuple(labels))
-    split_counts(table.rows(spark)).write.parquet(table.counts_path)
+    return ModelTable(folder=folder, labels=tuple(labels))
+
+
+_BUILT: dict[tuple, ModelTable] = {}
+
+
+def model_table_for(spark: SparkSession, folder: str, reuse: bool = True) -> ModelTable:
+    """The model table of the ``itineraries`` table of a data folder.
+
+    With ``reuse`` a table this session already built from the very same input
+    files is returned instead of being rebuilt; input tables are treated as
+    immutable files, so new or replaced files give a new build.
+    """
+    raw = read_itineraries(spark, folder)
+    key = (spark.sparkContext.applicationId, workspace.root(spark), tuple(sorted(raw.inputFiles())))
+    if reuse and key in _BUILT:
+        return _BUILT[key]
+    table = build_model_table(spark, raw)
+    _BUILT[key] = table
     return table
 
 
-def model_table_for(spark: SparkSession, folder: str) -> ModelTable:
-    """Build the model table from the ``itineraries`` table of a data folder."""
-    return build_model_table(spark, read_itineraries(spark, folder))
+def split_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Model rows per split; a split without rows reports 0."""
+    return counts_of(model_table_for(spark, folder).rows(spark))
 
 
 def model_table_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,3 +192,9 @@ SELECT legID, capturedAt, split, flightDayOfYear, flightMonth, flightYear, Searc
 FROM model_rows
 """
 )
+
+SPLIT_COUNTS_SQL = "WITH " + MODEL_ROWS_CTE + """
+SELECT s.split, CAST(count(m.legID) AS BIGINT) AS rows
+FROM (VALUES ('train'), ('test')) s(split) LEFT JOIN model_rows m ON m.split = s.split
+GROUP BY s.split
+"""
