@@ -342,13 +342,19 @@ def scoring_pipeline(labels: Sequence[str], forest_model) -> PipelineModel:
     )
 
 
-def save_tuned_forest(spark: SparkSession, folder: str) -> tuple[str, ModelTable]:
-    """Tune the forest by cross-validation, save the winner with its preparation; return the folder."""
+def tuned_forest(spark: SparkSession, folder: str) -> tuple[PipelineModel, ModelTable]:
+    """The cross-validated forest, refitted on all train rows, in its scoring chain."""
     table = model_table_for(spark, folder)
     m = method(tuning_grid(spark, folder), "forest", "cross_validation")
     sel, _ = tune(spark, table, m)
+    return scoring_pipeline(table.labels, sel.model), table
+
+
+def save_tuned_forest(spark: SparkSession, folder: str) -> tuple[str, ModelTable]:
+    """Tune the forest by cross-validation, save the winner with its preparation; return the folder."""
+    pipeline, table = tuned_forest(spark, folder)
     path = workspace.new_folder(spark, "tuned-forest")
-    scoring_pipeline(table.labels, sel.model).write().save(path)
+    pipeline.write().save(path)
     return path, table
 
 
