@@ -144,7 +144,7 @@ def cross_validation_stump_folds(spark: SparkSession, folder: str) -> DataFrame:
     m = _stump_method(spark, folder)
     train, _ = _stump_data(spark, model_table_for(spark, folder))
     folds = int(m.settings.get("numFolds", NUM_FOLDS))
-    per_fold = training.per_fold_scores(training.stump(), m.candidates, train, folds)
+    per_fold = training.cross_validate(training.stump(), m.candidates, train, folds).fold_scores
     rows = [
         (c["maxDepth"], k, n_fit, n_scored, r2)
         for c, fold_rows in zip(m.candidates, per_fold)
@@ -169,7 +169,7 @@ def holdout_stump(spark: SparkSession, folder: str, ratio: float = STUMP_HOLDOUT
 # ---------------------------------------------------------------- tuning
 
 
-def tune(spark: SparkSession, table: ModelTable, m: Method, parallelism: int = 1) -> tuple[Selection, tuple]:
+def tune(spark: SparkSession, table: ModelTable, m: Method, parallelism: int = training.DEFAULT_PARALLELISM) -> tuple[Selection, tuple]:
     """Search the method's candidates on train rows, refit the winner, measure it on test rows."""
     check_max_bins(m, len(table.labels))
     train, test = training.train_and_test(spark, table, table.labels)

@@ -17,12 +17,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from aerofare.columns import CATEGORY_SLOT, FEATURES, LABEL, NUM_FOLDS, SEED
 from aerofare.operators.metrics import metrics_row
@@ -100,6 +99,10 @@ def score(model: Model, df: DataFrame) -> tuple[int, float | None, float | None]
     return metrics_row(model.transform(df))
 
 
+DEFAULT_PARALLELISM = 4
+"""Model fits of one tuning run submitted to Spark at the same time."""
+
+
 @dataclass
 class Selection:
     """Outcome of a tuning run: one validation score per candidate and the refitted winner."""
@@ -109,7 +112,7 @@ class Selection:
     chosen: int
     model: Model
     seconds: float
-    fold_scores: list[list[float | None]] | None = None
+    fold_scores: list[list[tuple[int, int, float | None]]] | None = None
 
 
 def first_best(scores: Sequence[float | None]) -> int:
@@ -121,61 +124,77 @@ def first_best(scores: Sequence[float | None]) -> int:
     return 0 if best is None else best
 
 
-def cross_validate(estimator: Estimator, candidates: list[dict], train: DataFrame, folds: int = NUM_FOLDS, parallelism: int = 1) -> Selection:
+def _run_all(spark: SparkSession, jobs: list, parallelism: int) -> list:
+    """Run independent fits concurrently; each submits its own Spark jobs."""
+    if parallelism <= 1 or len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [f.result() for f in futures]
+
+
+def _select(estimator: Estimator, candidates: list[dict], train: DataFrame, trials: list[tuple[int, DataFrame, DataFrame]], parallelism: int):
+    """Fit every (candidate, fit rows) trial and score it; refit the winner on all rows.
+
+    With a single candidate the winner is known before any score, so its refit runs
+    alongside the trials.
+    """
+    maps = [param_map(estimator, c) for c in candidates]
+
+    def trial(ci: int, fit_rows: DataFrame, scored: DataFrame):
+        return lambda: (ci, fit_rows.count(), *score(estimator.copy(maps[ci]).fit(fit_rows), scored)[:2])
+
+    jobs = [trial(ci, fit_rows, scored) for ci, fit_rows, scored in trials]
+    refit_now = len(candidates) == 1
+    if refit_now:
+        jobs.append(lambda: estimator.copy(maps[0]).fit(train))
+    results = _run_all(train.sparkSession, jobs, parallelism)
+    model = results.pop() if refit_now else None
+    per_candidate: list[list[tuple[int, int, float | None]]] = [[] for _ in candidates]
+    for ci, n_fit, n_scored, r2 in results:
+        per_candidate[ci].append((n_fit, n_scored, r2))
+    return per_candidate, model
+
+
+def _mean(values: list[float | None]) -> float | None:
+    return None if not values or any(v is None for v in values) else sum(values) / len(values)
+
+
+def cross_validate(estimator: Estimator, candidates: list[dict], train: DataFrame, folds: int = NUM_FOLDS, parallelism: int = DEFAULT_PARALLELISM) -> Selection:
     """k-fold cross-validation on hash folds of the training rows, then a refit on all of them.
 
-    ``CrossValidator`` with ``foldCol`` takes the folds from the salted hash of the
-    itinerary id, so the folds repeat and keep each itinerary in one fold.
+    Folds come from the salted hash of the itinerary id, so they repeat and keep
+    each itinerary in one fold. A candidate's score is its mean R² over the held-out
+    folds; all candidate-fold fits run concurrently.
     """
     start = time.perf_counter()
     data = assign_folds(train, folds=folds)
-    maps = [param_map(estimator, c) for c in candidates]
-    cv = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=maps,
-        evaluator=RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="r2"),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=parallelism,
-        seed=SEED,
-    )
-    fitted = cv.fit(data)
-    scores = [float(s) for s in fitted.avgMetrics]
-    return Selection(candidates, scores, first_best(scores), fitted.bestModel, time.perf_counter() - start)
-
-
-def holdout_validate(estimator: Estimator, candidates: list[dict], train: DataFrame, ratio: float, parallelism: int = 1) -> Selection:
+    trials = [
+        (ci, data.filter(F.col("fold") != k), data.filter(F.col("fold") == k))
+        for ci in range(len(candidates))
+        for k in range(folds)
+    ]
+    per_candidate, model = _select(estimator, candidates, train, trials, parallelism)
+    scores = [_mean([r2 for _, _, r2 in rows]) for rows in per_candidate]
+    chosen = first_best(scores)
+    if model is None:
+        model = estimator.copy(param_map(estimator, candidates[chosen])).fit(train)
+    return Selection(candidates, scores, chosen, model, time.perf_counter() - start, per_candidate)
+
+
+def holdout_validate(estimator: Estimator, candidates: list[dict], train: DataFrame, ratio: float, parallelism: int = DEFAULT_PARALLELISM) -> Selection:
     """Fit each candidate on the hash 'fit' part, score R² on 'validate', refit the best on all rows."""
     start = time.perf_counter()
     parted = assign_holdout(train, ratio)
     fit_rows = parted.filter(F.col("part") == "fit")
     validate_rows = parted.filter(F.col("part") == "validate")
-    maps = [param_map(estimator, c) for c in candidates]
-
-    def trial(m):
-        return score(estimator.copy(m).fit(fit_rows), validate_rows)[1]
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scores = list(pool.map(trial, maps))
+    trials = [(ci, fit_rows, validate_rows) for ci in range(len(candidates))]
+    per_candidate, model = _select(estimator, candidates, train, trials, parallelism)
+    scores = [rows[0][2] for rows in per_candidate]
     chosen = first_best(scores)
-    model = estimator.copy(maps[chosen]).fit(train)
-    return Selection(candidates, scores, chosen, model, time.perf_counter() - start)
-
-
-def per_fold_scores(estimator: Estimator, candidates: list[dict], train: DataFrame, folds: int = NUM_FOLDS) -> list[list[tuple[int, int, float | None]]]:
-    """For each candidate and fold k: rows fitted, rows scored and R² on fold k."""
-    data = assign_folds(train, folds=folds)
-    out = []
-    for c in candidates:
-        est = estimator.copy(param_map(estimator, c))
-        rows = []
-        for k in range(folds):
-            fit_rows = data.filter(F.col("fold") != k)
-            scored = data.filter(F.col("fold") == k)
-            n_scored, r2, _ = score(est.fit(fit_rows), scored)
-            rows.append((fit_rows.count(), n_scored, r2))
-        out.append(rows)
-    return out
+    if model is None:
+        model = estimator.copy(param_map(estimator, candidates[chosen])).fit(train)
+    return Selection(candidates, scores, chosen, model, time.perf_counter() - start, per_candidate)
 
 
 def train_and_test(spark: SparkSession, table, labels: Sequence[str] | None, slots: Sequence[int] | None = None) -> tuple[DataFrame, DataFrame]:
