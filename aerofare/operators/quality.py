@@ -71,22 +71,21 @@ def null_report(itineraries: DataFrame, columns: Sequence[str] = MODEL_INPUTS) -
 def latest_price_per_search(itineraries: DataFrame) -> DataFrame:
     """The latest capture of each (legID, searchDate) and the number of distinct captures.
 
-    Copies are dropped first; then one grouped aggregation with ``max_by`` picks the
-    latest row, which Spark combines map-side, so a hot pair does not land whole
-    in one task.
+    Copies are dropped first (a hash aggregation); then one grouped aggregation takes
+    each fare field at the greatest ``capturedAt``. Rows of one itinerary never tie
+    on ``capturedAt``, so the fields come from one row; taking them one ``max_by``
+    each keeps fixed-width buffers and a hash aggregation combined map-side, so a hot
+    pair does not land whole in one task.
     """
     rows = itineraries.select("legID", "searchDate", "capturedAt", "baseFare", "totalFare", "seatsRemaining")
     rows = rows.distinct()
-    latest = F.max_by(F.struct("capturedAt", "baseFare", "totalFare", "seatsRemaining"), F.col("capturedAt"))
-    agg = rows.groupBy("legID", "searchDate").agg(latest.alias("latest"), F.count(F.lit(1)).alias("captures"))
-    return agg.select(
-        "legID",
-        "searchDate",
-        "latest.capturedAt",
-        "latest.baseFare",
-        "latest.totalFare",
-        "latest.seatsRemaining",
-        "captures",
+    at = F.col("capturedAt")
+    return rows.groupBy("legID", "searchDate").agg(
+        F.max(at).alias("capturedAt"),
+        F.max_by("baseFare", at).alias("baseFare"),
+        F.max_by("totalFare", at).alias("totalFare"),
+        F.max_by("seatsRemaining", at).alias("seatsRemaining"),
+        F.count(F.lit(1)).alias("captures"),
     )
 
 

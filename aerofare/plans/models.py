@@ -145,10 +145,11 @@ def cross_validation_stump_folds(spark: SparkSession, folder: str) -> DataFrame:
     train, _ = _stump_data(spark, model_table_for(spark, folder))
     folds = int(m.settings.get("numFolds", NUM_FOLDS))
     per_fold = training.cross_validate(training.stump(), m.candidates, train, folds).fold_scores
+    n_train = train.count()
     rows = [
-        (c["maxDepth"], k, n_fit, n_scored, r2)
+        (c["maxDepth"], k, n_train - n_scored, n_scored, r2)
         for c, fold_rows in zip(m.candidates, per_fold)
-        for k, (n_fit, n_scored, r2) in enumerate(fold_rows)
+        for k, (n_scored, r2) in enumerate(fold_rows)
     ]
     return _metrics_frame(spark, rows, "maxDepth int, fold int, n_fit bigint, n_scored bigint, r2 double")
 

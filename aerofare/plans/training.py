@@ -112,7 +112,8 @@ class Selection:
     chosen: int
     model: Model
     seconds: float
-    fold_scores: list[list[tuple[int, int, float | None]]] | None = None
+    fold_scores: list[list[tuple[int, float | None]]] | None = None
+    """Per candidate, per fold: rows scored and R² on the held-out fold."""
 
 
 def first_best(scores: Sequence[float | None]) -> int:
@@ -142,7 +143,7 @@ def _select(estimator: Estimator, candidates: list[dict], train: DataFrame, tria
     maps = [param_map(estimator, c) for c in candidates]
 
     def trial(ci: int, fit_rows: DataFrame, scored: DataFrame):
-        return lambda: (ci, fit_rows.count(), *score(estimator.copy(maps[ci]).fit(fit_rows), scored)[:2])
+        return lambda: (ci, *score(estimator.copy(maps[ci]).fit(fit_rows), scored)[:2])
 
     jobs = [trial(ci, fit_rows, scored) for ci, fit_rows, scored in trials]
     refit_now = len(candidates) == 1
@@ -150,9 +151,9 @@ def _select(estimator: Estimator, candidates: list[dict], train: DataFrame, tria
         jobs.append(lambda: estimator.copy(maps[0]).fit(train))
     results = _run_all(train.sparkSession, jobs, parallelism)
     model = results.pop() if refit_now else None
-    per_candidate: list[list[tuple[int, int, float | None]]] = [[] for _ in candidates]
-    for ci, n_fit, n_scored, r2 in results:
-        per_candidate[ci].append((n_fit, n_scored, r2))
+    per_candidate: list[list[tuple[int, float | None]]] = [[] for _ in candidates]
+    for ci, n_scored, r2 in results:
+        per_candidate[ci].append((n_scored, r2))
     return per_candidate, model
 
 
@@ -175,7 +176,7 @@ def cross_validate(estimator: Estimator, candidates: list[dict], train: DataFram
         for k in range(folds)
     ]
     per_candidate, model = _select(estimator, candidates, train, trials, parallelism)
-    scores = [_mean([r2 for _, _, r2 in rows]) for rows in per_candidate]
+    scores = [_mean([r2 for _, r2 in rows]) for rows in per_candidate]
     chosen = first_best(scores)
     if model is None:
         model = estimator.copy(param_map(estimator, candidates[chosen])).fit(train)
@@ -190,7 +191,7 @@ def holdout_validate(estimator: Estimator, candidates: list[dict], train: DataFr
     validate_rows = parted.filter(F.col("part") == "validate")
     trials = [(ci, fit_rows, validate_rows) for ci in range(len(candidates))]
     per_candidate, model = _select(estimator, candidates, train, trials, parallelism)
-    scores = [rows[0][2] for rows in per_candidate]
+    scores = [rows[0][1] for rows in per_candidate]
     chosen = first_best(scores)
     if model is None:
         model = estimator.copy(param_map(estimator, candidates[chosen])).fit(train)
