@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from aerofare.columns import CONTINUOUS_FEATURES, FEATURES, KEY, LABEL, SEED
 from aerofare.operators.encode import dictionary_labels, fit_dictionary, indexer, minmax_ranges as ranges_of, minmax_scale as scale
 from aerofare.operators.metrics import regression_metrics
-from aerofare.operators.prepare import accepted_rows, drop_copies
 from aerofare.operators.split import SPLITS, assign_holdout, assign_split, seeded_split, split_counts as counts_of
 from aerofare.operators.split import assign_folds
 from aerofare.plans.model_table import MODEL_ROWS_CTE, model_table_for
@@ -118,7 +117,7 @@ def feature_label_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def unlabelled_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Model rows per split whose raw label or base fare was missing and became zero."""
-    rows = assign_split(accepted_rows(itineraries(spark, folder), keep_missing_flags=True))
+    rows = assign_split(model_table_for(spark, folder).prepared(spark))
     aggs = []
     for s in SPLITS:
         in_split = F.col("split") == F.lit(s)

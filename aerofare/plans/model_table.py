@@ -91,7 +91,7 @@ def model_rows(prepared: DataFrame, labels: list[str]) -> DataFrame:
 def build_model_table(spark: SparkSession, itineraries: DataFrame, folder: str | None = None) -> ModelTable:
     """Write the model table, its quarantine, dictionary and split counts; return their places."""
     folder = folder or workspace.new_folder(spark, "model-table")
-    accepted_rows(itineraries).write.mode("errorifexists").parquet(f"{folder}/prepared")
+    accepted_rows(itineraries, keep_missing_flags=True).write.mode("errorifexists").parquet(f"{folder}/prepared")
     rejected_rows(itineraries).write.mode("errorifexists").parquet(f"{folder}/rejects")
     prepared = spark.read.parquet(f"{folder}/prepared")
     fit_dictionary(prepared, "destinationAirport", "destinationAirportId").write.parquet(f"{folder}/dictionary")

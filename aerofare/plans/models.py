@@ -223,7 +223,11 @@ def boosted_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     return _tuning_job(spark, folder, "boosted", "cross_validation", _BOOSTED_PARAMS)
 
 
+TIMING_SCHEMA = "family string, method string, fit_seconds double"
+
+
 def _report(spark: SparkSession, folder: str, family: str, order: Sequence[str], params: Sequence[str]) -> tuple[list[tuple], list[tuple]]:
+    """Tune by each method in ``order``; the wall time of each run is written to the workspace."""
     table = model_table_for(spark, folder)
     grid = tuning_grid(spark, folder)
     rows, timings = [], []
@@ -233,6 +237,7 @@ def _report(spark: SparkSession, folder: str, family: str, order: Sequence[str],
         best = m.candidates[sel.chosen]
         rows.append((name, *(best.get(p) for p in params), sel.scores[sel.chosen], n_test, test_r2, test_rmse))
         timings.append((family, name, sel.seconds))
+    spark.createDataFrame(timings, TIMING_SCHEMA).write.parquet(workspace.new_folder(spark, f"{family}-tuning-times"))
     return rows, timings
 
 
@@ -257,7 +262,7 @@ def tuning_fit_seconds(spark: SparkSession, folder: str) -> DataFrame:
     """Wall time of search plus refit for the four forest and boosted tuning runs."""
     _, forest_times = _report(spark, folder, "forest", ("cross_validation", "holdout"), _FOREST_PARAMS)
     _, boosted_times = _report(spark, folder, "boosted", ("holdout", "cross_validation"), _BOOSTED_PARAMS)
-    return _metrics_frame(spark, forest_times + boosted_times, "family string, method string, fit_seconds double")
+    return _metrics_frame(spark, forest_times + boosted_times, TIMING_SCHEMA)
 
 
 def max_bins_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,6 +458,42 @@ FROM means
 """
 )
 
+HOLDOUT_STUMP_SQL = (
+    "WITH "
+    + MODEL_ROWS_CTE
+    + """
+, parted AS (
+  SELECT *, CASE WHEN CAST(CAST(('0x' || substr(md5('tv:' || legID), 1, 8)) AS BIGINT) AS DOUBLE) / 4294967296.0 < 0.75
+    THEN 'fit' ELSE 'validate' END AS part
+  FROM model_rows WHERE split = 'train'
+), fit_overall AS (SELECT avg(totalFare) AS m FROM parted WHERE part = 'fit')
+, fit_groups AS (SELECT isNonStop, avg(totalFare) AS m FROM parted WHERE part = 'fit' GROUP BY isNonStop)
+, all_overall AS (SELECT avg(totalFare) AS m FROM parted)
+, all_groups AS (SELECT isNonStop, avg(totalFare) AS m FROM parted GROUP BY isNonStop)
+, validated AS (
+  SELECT 0 AS maxDepth, v.totalFare AS y, (SELECT m FROM fit_overall) AS p FROM parted v WHERE v.part = 'validate'
+  UNION ALL
+  SELECT 1, v.totalFare, CASE WHEN (SELECT count(*) FROM fit_groups) = 2 THEN g.m ELSE (SELECT m FROM fit_overall) END
+  FROM parted v LEFT JOIN fit_groups g USING (isNonStop) WHERE v.part = 'validate'
+), scores AS (
+  SELECT maxDepth,
+    CASE WHEN var_pop(y) = 0 THEN NULL ELSE 1 - sum(power(y - p, 2)) / (var_pop(y) * count(*)) END AS validation_r2
+  FROM validated GROUP BY maxDepth
+), winner AS (SELECT maxDepth FROM scores ORDER BY validation_r2 DESC, maxDepth LIMIT 1)
+, tested AS (
+  SELECT t.totalFare AS y,
+    CASE WHEN (SELECT maxDepth FROM winner) = 0 OR (SELECT count(*) FROM all_groups) < 2 THEN (SELECT m FROM all_overall)
+         ELSE g.m END AS p
+  FROM model_rows t LEFT JOIN all_groups g USING (isNonStop) WHERE t.split = 'test'
+), test_score AS (
+  SELECT CASE WHEN var_pop(y) = 0 THEN NULL ELSE 1 - sum(power(y - p, 2)) / (var_pop(y) * count(*)) END AS r2 FROM tested
+)
+SELECT CAST(s.maxDepth AS INTEGER) AS maxDepth, s.validation_r2, s.maxDepth = (SELECT maxDepth FROM winner) AS chosen,
+  CASE WHEN s.maxDepth = (SELECT maxDepth FROM winner) THEN (SELECT r2 FROM test_score) END AS test_r2
+FROM scores s
+"""
+)
+
 MAX_BINS_CHECK_SQL = """
 WITH dests AS (
   SELECT count(DISTINCT destinationAirport) AS n FROM (

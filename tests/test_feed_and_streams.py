@@ -165,3 +165,26 @@ def test_export_ingest_takes_each_file_once(spark, small_dir):
     start_export_ingest(spark, landing, target).awaitTermination()
     assert target.rows(spark).count() == 6
     assert target.bad(spark).count() == 2
+
+
+def test_stream_scoring_equals_batch_scoring(spark, small_dir):
+    from pyspark.ml import PipelineModel
+
+    from aerofare.operators.prepare import accepted_rows
+    from aerofare.plans.models import save_tuned_forest
+    from aerofare.streaming.scoring import Predictions, start_scoring_stream
+
+    model_path, _ = save_tuned_forest(spark, small_dir)
+    raw = itineraries(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="scoring-", dir=spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    landing = root + "/landing"
+    os.makedirs(landing)
+    target = Predictions(root + "/out")
+    _land(raw.filter(F.dayofmonth("capturedAt") <= 15), landing, "first")
+    start_scoring_stream(spark, landing, raw.schema, model_path, target).awaitTermination()
+    _land(raw, landing, "all")
+    start_scoring_stream(spark, landing, raw.schema, model_path, target).awaitTermination()
+    streamed = {(r["legID"], r["capturedAt"]): (r["prediction"], r["totalFare"]) for r in target.rows(spark).collect()}
+    batch = PipelineModel.load(model_path).transform(accepted_rows(raw))
+    expected = {(r["legID"], r["capturedAt"]): (r["prediction"], r["totalFare"]) for r in batch.collect()}
+    assert streamed == expected

@@ -115,3 +115,39 @@ def test_max_before_matches_brute_force(spark):
     for t in {t for t, _ in rows}:
         earlier = [v for s, v in rows if s < t]
         assert got[t] == (max(earlier) if earlier else None), t
+
+
+def _plan_text(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_preparation_stays_in_the_jvm(spark, small_dir):
+    from aerofare.operators.prepare import accepted_rows, rejected_rows
+    from aerofare.sources import csv
+    from aerofare.sources.tables import itineraries
+
+    raw = itineraries(spark, small_dir)
+    lines = spark.createDataFrame([(csv.header_line(),), ("x",)], "value string")
+    for df in (accepted_rows(raw), rejected_rows(raw), csv.parse_lines(lines)):
+        plan = _plan_text(df)
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_bin_thresholds_within_rank_error(spark, small_dir):
+    from aerofare.columns import CONTINUOUS_FEATURES, FEATURES
+    from aerofare.plans.features import feature_bin_thresholds
+    from aerofare.plans.model_table import model_table_for
+
+    train = model_table_for(spark, small_dir).train(spark).select("features").collect()
+    n = len(train)
+    got = feature_bin_thresholds(spark, small_dir).collect()
+    for name in CONTINUOUS_FEATURES:
+        values = sorted(r["features"][FEATURES.index(name)] for r in train)
+        cuts = sorted((r["k"], r["threshold"]) for r in got if r["feature"] == name)
+        assert [k for k, _ in cuts] == list(range(1, 32))
+        assert all(a <= b for (_, a), (_, b) in zip(cuts, cuts[1:]))
+        for k, t in cuts:
+            low = sum(1 for v in values if v < t)
+            high = sum(1 for v in values if v <= t)
+            target = k * n / 32
+            assert low - 0.01 * n <= target <= high + 0.01 * n, (name, k)

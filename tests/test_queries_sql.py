@@ -42,6 +42,7 @@ CASES = {
     "stump_test_metrics": (models.stump_test_metrics, models.STUMP_TEST_METRICS_SQL),
     "cross_validation_stump": (models.cross_validation_stump, models.CROSS_VALIDATION_STUMP_SQL),
     "cross_validation_stump_folds": (models.cross_validation_stump_folds, models.CROSS_VALIDATION_STUMP_FOLDS_SQL),
+    "holdout_stump": (models.holdout_stump, models.HOLDOUT_STUMP_SQL),
     "feed_message_rejects": (fares.feed_message_rejects, fares.FEED_MESSAGE_REJECTS_SQL),
     "fare_update_orphans": (fares.fare_update_orphans, fares.FARE_UPDATE_ORPHANS_SQL),
     "fare_feed_late_messages": (fares.fare_feed_late_messages, fares.LATE_MESSAGES_SQL),
