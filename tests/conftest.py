@@ -70,10 +70,8 @@ def duckdb_rows(folder: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}")
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
@@ -83,16 +81,41 @@ def _norm(v):
     return v
 
 
-def normalise(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in tuple(r)) for r in rows)
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 2)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _sort_key(row):
+    return tuple((x is None, repr(type(x)), _coarse(x) if x is not None else 0) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and not isinstance(b, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def normalise(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in tuple(r)) for r in rows), key=_sort_key)
 
 
 def assert_same_rows(spark_rows, duck_rows):
+    """Same multiset of rows; doubles agree to a relative 1e-9."""
     left, right = normalise(spark_rows), normalise(duck_rows)
-    if left != right:
-        only_left = list((left - right).elements())[:5]
-        only_right = list((right - left).elements())[:5]
-        raise AssertionError(
-            f"{sum(left.values())} Spark rows vs {sum(right.values())} reference rows; "
-            f"only in Spark: {only_left}; only in reference: {only_right}"
-        )
+    if len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right)):
+        return
+    exact_left, exact_right = Counter(left), Counter(right)
+    only_left = list((exact_left - exact_right).elements())[:5]
+    only_right = list((exact_right - exact_left).elements())[:5]
+    raise AssertionError(
+        f"{len(left)} Spark rows vs {len(right)} reference rows; "
+        f"only in Spark: {only_left}; only in reference: {only_right}"
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from aerofare.plans import fares, features, model_table, models, quality, tuning
+from aerofare.plans import analysis, fares, features, model_table, models, quality, tuning
 from aerofare.streaming import prepare as stream_prepare
 from conftest import assert_same_rows, duckdb_rows
 
@@ -49,6 +49,8 @@ CASES = {
     "fare_update_merge": (fares.fare_update_merge, fares.FARE_UPDATE_MERGE_SQL),
     "fare_merge_summary": (fares.fare_merge_summary, fares.FARE_MERGE_SUMMARY_SQL),
     "clean_itinerary_append": (stream_prepare.clean_itinerary_append, stream_prepare.CLEAN_ROWS_SQL),
+    "fare_by_lead_time": (analysis.fare_by_lead_time, analysis.FARE_BY_LEAD_TIME_SQL),
+    "route_fare_summary": (analysis.route_fare_summary, analysis.ROUTE_FARE_SUMMARY_SQL),
 }
 
 ODD_CASES = [n for n in CASES if n != "clean_itinerary_append"]
