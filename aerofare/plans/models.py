@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import MinMaxScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import MinMaxScaler, MinMaxScalerModel, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -274,14 +273,15 @@ def max_bins_check(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- importances
 
 
-def _importance_pipeline_fit(spark: SparkSession, folder: str, estimator):
-    """Min-max scale the training vectors, then fit; the scaled destination is an ordinary number."""
+def _importance_pipeline_fit(spark: SparkSession, folder: str, estimator) -> PipelineModel:
+    """Min-max scale the training vectors, then fit, as one pipeline on the training rows.
+
+    Scaling drops the nominal attribute, so the destination is an ordinary number here.
+    """
     table = model_table_for(spark, folder)
     train = spread(with_vector(table.train(spark), None))
     scaler = MinMaxScaler(inputCol=VECTOR, outputCol="normFeatures")
-    scaler_model = scaler.fit(train)
-    model = estimator.copy({estimator.featuresCol: "normFeatures"}).fit(scaler_model.transform(train))
-    return table, scaler_model, model
+    return Pipeline(stages=[scaler, estimator.copy({estimator.featuresCol: "normFeatures"})]).fit(train)
 
 
 def _ranked_importances(spark: SparkSession, importances) -> DataFrame:
@@ -293,27 +293,51 @@ def _ranked_importances(spark: SparkSession, importances) -> DataFrame:
 
 def forest_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The ten features ranked by impurity importance in a default forest on scaled train rows."""
-    _, _, model = _importance_pipeline_fit(spark, folder, training.forest())
-    return _ranked_importances(spark, model.featureImportances)
+    fitted = _importance_pipeline_fit(spark, folder, training.forest())
+    return _ranked_importances(spark, fitted.stages[-1].featureImportances)
 
 
 def boosted_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The ten features ranked by impurity importance in default boosted trees on scaled train rows."""
-    _, _, model = _importance_pipeline_fit(spark, folder, training.boosted())
-    return _ranked_importances(spark, model.featureImportances)
+    fitted = _importance_pipeline_fit(spark, folder, training.boosted())
+    return _ranked_importances(spark, fitted.stages[-1].featureImportances)
+
+
+def fitted_chain(spark: SparkSession, folder: str) -> PipelineModel:
+    """A full chain fitted on the prepared training rows: dictionary, layout, scaler, forest."""
+    table = model_table_for(spark, folder)
+    train = spread(assign_split(table.prepared(spark)).filter(F.col("split") == "train"))
+    stages = [
+        StringIndexer(inputCol="destinationAirport", outputCol="destinationAirportId", handleInvalid="keep"),
+        VectorAssembler(inputCols=list(FEATURES), outputCol=VECTOR),
+        MinMaxScaler(inputCol=VECTOR, outputCol="normFeatures"),
+        training.forest(featuresCol="normFeatures"),
+    ]
+    return Pipeline(stages=stages).fit(train)
+
+
+def stage_rows(chain: PipelineModel) -> list[tuple]:
+    """(stage, kind, item, value) rows describing each fitted stage."""
+    rows: list[tuple] = []
+    for i, stage in enumerate(chain.stages):
+        kind = type(stage).__name__
+        if isinstance(stage, StringIndexerModel):
+            rows += [(i, kind, f"label {k}", code) for k, code in enumerate(stage.labels)]
+        elif isinstance(stage, VectorAssembler):
+            rows += [(i, kind, f"slot {k}", name) for k, name in enumerate(stage.getInputCols())]
+        elif isinstance(stage, MinMaxScalerModel):
+            lo, hi = stage.originalMin.toArray(), stage.originalMax.toArray()
+            rows += [(i, kind, f"{FEATURES[k]} range", f"{lo[k]!r} .. {hi[k]!r}") for k in range(len(lo))]
+        elif hasattr(stage, "trees"):
+            rows.append((i, kind, "trees", str(len(stage.trees))))
+            rows.append((i, kind, "total nodes", str(stage.totalNumNodes)))
+            rows += [(i, kind, f"tree {k}", f"depth {t.depth}, nodes {t.numNodes}") for k, t in enumerate(stage.trees)]
+    return rows
 
 
 def fitted_stage_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The stages of a fitted chain: dictionary, scaler ranges and each tree's depth and size."""
-    table, scaler_model, model = _importance_pipeline_fit(spark, folder, training.forest())
-    rows = [(0, "StringIndexerModel", f"label {i}", code) for i, code in enumerate(table.labels)]
-    lo, hi = scaler_model.originalMin.toArray(), scaler_model.originalMax.toArray()
-    rows += [(1, "MinMaxScalerModel", f"{FEATURES[i]} range", f"{lo[i]!r} .. {hi[i]!r}") for i in range(len(FEATURES))]
-    rows.append((2, type(model).__name__, "trees", str(model.getNumTrees)))
-    rows.append((2, type(model).__name__, "total nodes", str(model.totalNumNodes)))
-    for i, tree in enumerate(model.trees):
-        rows.append((2, type(model).__name__, f"tree {i}", f"depth {tree.depth}, nodes {tree.numNodes}"))
-    return spark.createDataFrame(rows, "stage int, kind string, item string, value string")
+    """The stages of a fitted chain: dictionary, feature layout, scaler ranges and each tree's depth and size."""
+    return spark.createDataFrame(stage_rows(fitted_chain(spark, folder)), "stage int, kind string, item string, value string")
 
 
 # ---------------------------------------------------------------- boosting curve and saved models

@@ -70,12 +70,14 @@ def spread(df: DataFrame) -> DataFrame:
 
 def forest(**params) -> RandomForestRegressor:
     params.setdefault("seed", SEED)
-    return RandomForestRegressor(featuresCol=VECTOR, labelCol=LABEL, **params)
+    params.setdefault("featuresCol", VECTOR)
+    return RandomForestRegressor(labelCol=LABEL, **params)
 
 
 def boosted(**params) -> GBTRegressor:
     params.setdefault("seed", SEED)
-    return GBTRegressor(featuresCol=VECTOR, labelCol=LABEL, **params)
+    params.setdefault("featuresCol", VECTOR)
+    return GBTRegressor(labelCol=LABEL, **params)
 
 
 def stump(**params) -> RandomForestRegressor:

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from aerofare.columns import PAIR
+from aerofare.streaming.sinks import AVAILABLE_NOW
 
 WINNER_FIELDS = ("updateId", "op", "baseFare", "totalFare", "seatsRemaining", "capturedAt")
 RESULT_COLUMNS = ("legID", "searchDate", "updateId", "baseFare", "totalFare", "seatsRemaining", "capturedAt", "messages")
@@ -50,7 +51,7 @@ def latest_per_pair(messages: DataFrame) -> DataFrame:
     return live.groupBy(*PAIR).agg(winner.alias("w"), F.count(F.lit(1)).alias("messages"))
 
 
-def start_latest_fares(spark: SparkSession, landing: str, schema: StructType, target: LatestFares, files_per_trigger: int = 1) -> StreamingQuery:
+def start_latest_fares(spark: SparkSession, landing: str, schema: StructType, target: LatestFares, files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -61,7 +62,7 @@ def start_latest_fares(spark: SparkSession, landing: str, schema: StructType, ta
         .writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", target.checkpoint_path)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 

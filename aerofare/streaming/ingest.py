@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aerofare.sources.csv import DECLARED_TYPES, bad_records, parse_lines, typed_rows
+from aerofare.streaming.sinks import AVAILABLE_NOW
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class RawTable:
         return spark.read.parquet(self.bad_records_path).drop("batch")
 
 
-def start_export_ingest(spark: SparkSession, landing: str, target: RawTable, files_per_trigger: int = 1) -> StreamingQuery:
+def start_export_ingest(spark: SparkSession, landing: str, target: RawTable, files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
     """Watch ``landing`` for export files and ingest every file that is there or arrives."""
     lines = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).text(landing)
     parsed = parse_lines(lines)
@@ -55,6 +56,6 @@ def start_export_ingest(spark: SparkSession, landing: str, target: RawTable, fil
     return (
         parsed.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", target.checkpoint_path)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )

@@ -20,7 +20,7 @@ from aerofare import workspace
 from aerofare.operators.prepare import PREPARED_COLUMNS, accepted_rows, rejected_rows
 from aerofare.plans.model_table import MODEL_ROWS_CTE
 from aerofare.sources.tables import itineraries as read_itineraries
-from aerofare.streaming.sinks import append_new, read_table, with_capture_day, with_search_day
+from aerofare.streaming.sinks import AVAILABLE_NOW, append_new, read_table, with_capture_day, with_search_day
 
 
 @dataclass(frozen=True)
@@ -103,6 +103,7 @@ def start_prepare_stream(
     schema: StructType,
     target: CleanTable,
     files_per_trigger: int = 1,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Prepare itinerary files as they land; each micro-batch is appended idempotently.
 
@@ -117,7 +118,7 @@ def start_prepare_stream(
     return (
         source.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", target.checkpoint_path)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from aerofare.columns import KEY, LABEL
 from aerofare.operators.prepare import accepted_rows
-from aerofare.streaming.sinks import append_new, read_table, with_capture_day
+from aerofare.streaming.sinks import AVAILABLE_NOW, append_new, read_table, with_capture_day
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,7 @@ def start_scoring_stream(
     model_path: str,
     target: Predictions,
     files_per_trigger: int = 1,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     model = PipelineModel.load(model_path)
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
@@ -59,6 +60,6 @@ def start_scoring_stream(
     return (
         source.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", target.checkpoint_path)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )

@@ -18,6 +18,10 @@ from pyspark.sql.types import DateType, StructField, StructType
 from aerofare.columns import KEY
 from aerofare.functions.dates import lenient_date
 
+AVAILABLE_NOW = {"availableNow": True}
+"""Default trigger: take everything that has landed, then stop. Pass e.g.
+``{"processingTime": "1 minute"}`` to keep a stream running."""
+
 MAX_PRUNED_PARTITIONS = 10_000
 """Largest number of partition values listed explicitly for pruning; more reads every partition."""
 
