@@ -43,12 +43,17 @@ def fit_dictionary(df: DataFrame, column: str, output: str) -> DataFrame:
     return rank_categories(category_counts(df, column), column, output).select(column, "rows", output)
 
 
-def dictionary_labels(dictionary: DataFrame, column: str, output: str, limit: int = MAX_CATEGORIES) -> list[str]:
-    """Category values in index order, after checking that the dictionary is bounded."""
-    rows = dictionary.select(column, output).limit(limit + 1).collect()
+def collect_dictionary(dictionary: DataFrame, column: str, output: str, limit: int = MAX_CATEGORIES) -> list[tuple]:
+    """(value, rows, index) in index order, after checking that the dictionary is bounded."""
+    rows = dictionary.select(column, "rows", output).limit(limit + 1).collect()
     if len(rows) > limit:
         raise DictionaryTooLarge(f"{column} has more than {limit} categories")
-    return [r[0] for r in sorted(rows, key=lambda r: r[1])]
+    return [tuple(r) for r in sorted(rows, key=lambda r: r[2])]
+
+
+def dictionary_labels(dictionary: DataFrame, column: str, output: str, limit: int = MAX_CATEGORIES) -> list[str]:
+    """Category values in index order, after checking that the dictionary is bounded."""
+    return [r[0] for r in collect_dictionary(dictionary, column, output, limit)]
 
 
 def indexer(labels: Sequence[str], column: str, output: str, handle_invalid: str = "error") -> StringIndexerModel:

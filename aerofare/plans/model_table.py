@@ -15,14 +15,16 @@ pipeline reuses its materialised model table for every model job of a data refre
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from aerofare import workspace
 from aerofare.columns import FEATURES
-from aerofare.operators.encode import dictionary_labels, feature_array, fit_dictionary, indexer
+from aerofare.operators.encode import collect_dictionary, feature_array, fit_dictionary, indexer
 from aerofare.operators.prepare import accepted_rows, rejected_rows
 from aerofare.operators.split import assign_split, split_counts as counts_of
 from aerofare.sources.tables import itineraries as read_itineraries
@@ -88,19 +90,39 @@ def model_rows(prepared: DataFrame, labels: list[str]) -> DataFrame:
     return assign_split(indexed).withColumn("features", feature_array(FEATURES))
 
 
+DICTIONARY_SCHEMA = "destinationAirport string, rows bigint, destinationAirportId double"
+
+
 def build_model_table(spark: SparkSession, itineraries: DataFrame, folder: str | None = None) -> ModelTable:
-    """Write the model table, its quarantine, dictionary and split counts; return their places."""
+    """Write the model table, its quarantine and its dictionary; return their places.
+
+    Independent writes are submitted together: the prepared rows (the one full
+    shuffle) with the quarantine, then the model table with the dictionary.
+    """
     folder = folder or workspace.new_folder(spark, "model-table")
-    accepted_rows(itineraries, keep_missing_flags=True).write.mode("errorifexists").parquet(f"{folder}/prepared")
-    rejected_rows(itineraries).write.mode("errorifexists").parquet(f"{folder}/rejects")
+    run_together(
+        spark,
+        lambda: accepted_rows(itineraries, keep_missing_flags=True).write.mode("errorifexists").parquet(f"{folder}/prepared"),
+        lambda: rejected_rows(itineraries).write.mode("errorifexists").parquet(f"{folder}/rejects"),
+    )
     prepared = spark.read.parquet(f"{folder}/prepared")
-    fit_dictionary(prepared, "destinationAirport", "destinationAirportId").write.parquet(f"{folder}/dictionary")
-    dictionary = spark.read.parquet(f"{folder}/dictionary")
-    labels = dictionary_labels(dictionary, "destinationAirport", "destinationAirportId")
-    model_rows(prepared, labels).select(*MODEL_COLUMNS).write.parquet(f"{folder}/table")
+    rows = collect_dictionary(fit_dictionary(prepared, "destinationAirport", "destinationAirportId"), "destinationAirport", "destinationAirportId")
+    labels = [r[0] for r in rows]
+    run_together(
+        spark,
+        lambda: model_rows(prepared, labels).select(*MODEL_COLUMNS).write.parquet(f"{folder}/table"),
+        lambda: spark.createDataFrame(rows, DICTIONARY_SCHEMA).write.parquet(f"{folder}/dictionary"),
+    )
     return ModelTable(folder=folder, labels=tuple(labels))
 
 
+def run_together(spark: SparkSession, *jobs) -> None:
+    """Submit independent Spark actions at the same time and wait for all of them."""
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        for future in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+            future.result()
+
+
 _BUILT: dict[tuple, ModelTable] = {}
 
 
