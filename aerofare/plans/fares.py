@@ -47,8 +47,8 @@ class FareMerge:
         return f"{self.folder}/summary"
 
 
-def merge_fare_feed(spark: SparkSession, captures: DataFrame, feed: DataFrame, folder: str | None = None) -> FareMerge:
-    """Merge captures and the feed in one aggregation and write state, current fares and summary.
+def merge_fare_feed(spark: SparkSession, captures: DataFrame, feed: DataFrame, folder: str | None = None, summary: bool = True) -> FareMerge:
+    """Merge captures and the feed in one aggregation and write state, current fares and (optionally) summary.
 
     The output folder is new for every run, so a stopped run leaves no partial
     table behind, and re-running it with the same inputs writes the same rows.
@@ -58,8 +58,9 @@ def merge_fare_feed(spark: SparkSession, captures: DataFrame, feed: DataFrame, f
     state.write.parquet(out.state_path)
     written = spark.read.parquet(out.state_path)
     fd.current_fares(written).write.parquet(out.current_path)
-    summary = fd.merge_summary_values(captures, feed, written)
-    spark.createDataFrame([tuple(summary[k] for k in SUMMARY_ORDER)], fd.SUMMARY_SCHEMA).write.parquet(out.summary_path)
+    if summary:
+        values = fd.merge_summary_values(captures, feed, written)
+        spark.createDataFrame([tuple(values[k] for k in SUMMARY_ORDER)], fd.SUMMARY_SCHEMA).write.parquet(out.summary_path)
     return out
 
 
@@ -77,7 +78,7 @@ def apply_more_messages(spark: SparkSession, merge: FareMerge, feed: DataFrame,
 
 def fare_update_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Current fares per itinerary and search day after applying the whole feed."""
-    merge = merge_fare_feed(spark, itineraries(spark, folder), fare_updates(spark, folder))
+    merge = merge_fare_feed(spark, itineraries(spark, folder), fare_updates(spark, folder), summary=False)
     return spark.read.parquet(merge.current_path)
 
 
