@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -31,8 +31,16 @@ def with_search_day(df: DataFrame) -> DataFrame:
     return df.withColumn("searchDay", lenient_date("searchDate"))
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def with_capture_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("captureDay", F.to_date("capturedAt"))
+    return df.withColumn("captureDay", utc_day("capturedAt"))
 
 
 def table_schema(rows: DataFrame, partition: str) -> StructType:
