@@ -98,14 +98,38 @@ def message_events(feed: DataFrame) -> DataFrame:
     )
 
 
+def event_order() -> Column:
+    """One exact ordering key per event: capture time, then feed over capture, then updateId.
+
+    Packed into a ``decimal(38,0)`` (microseconds times 10^21, plus the feed flag times
+    10^20, plus the updateId shifted to be non-negative), which aggregation buffers
+    hold in place, so the winner is picked by a hash aggregation. Capture times must
+    lie before the year 5138 for the key to fit.
+    """
+    micros = F.unix_micros("capturedAt").cast(_KEY)
+    feed_flag = F.col("fromFeed").cast("int").cast(_KEY)
+    update = F.coalesce(F.col("updateId"), F.lit(0)).cast(_KEY) + _decimal(2**63)
+    return micros * _decimal(10**21) + feed_flag * _decimal(10**20) + update
+
+
+_KEY = "decimal(38,0)"
+
+
+def _decimal(value: int) -> Column:
+    return F.lit(str(value)).cast(_KEY)
+
+
 def merge_events(events: DataFrame) -> DataFrame:
-    """The winning event of each pair, tombstones included (the merge state)."""
-    winner = F.max_by(
-        F.struct(*[c for c in STATE_COLUMNS if c not in ("legID", "searchDate")]),
-        F.struct("capturedAt", "fromFeed", "updateId"),
-    )
-    state = events.groupBy("legID", "searchDate").agg(winner.alias("w"))
-    return state.select("legID", "searchDate", "w.*").select(*STATE_COLUMNS)
+    """The winning event of each pair, tombstones included (the merge state).
+
+    The key is unique per event within a pair (copies aside), so taking each field
+    with its own ``max_by`` reads them all from the winning event.
+    """
+    keyed = events.withColumns({"_order": event_order(), "_delete": F.col("op") == F.lit("D")})
+    fields = [c for c in STATE_COLUMNS if c not in ("legID", "searchDate", "op")] + ["_delete"]
+    state = keyed.groupBy("legID", "searchDate").agg(*[F.max_by(c, "_order").alias(c) for c in fields])
+    op = F.when(F.col("fromFeed"), F.when(F.col("_delete"), F.lit("D")).otherwise(F.lit("U")))
+    return state.withColumn("op", op).select(*STATE_COLUMNS)
 
 
 def apply_feed(state: DataFrame, feed: DataFrame) -> DataFrame:

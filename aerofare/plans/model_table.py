@@ -148,7 +148,7 @@ def split_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_table_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw itineraries to the model table; quarantine, dictionary and counts are written beside it."""
+    """Raw itineraries to the model table; its quarantine and dictionary are written beside it."""
     return model_table_for(spark, folder).rows(spark).select(*MODEL_COLUMNS)
 
 
