@@ -2,8 +2,8 @@
 
 The dictionary is fitted with a grouped count, which Spark combines map-side, so
 a destination holding a large share of the rows costs one partial row per task.
-Its size is the number of categories, which is checked before it is brought to
-the driver and shipped to the executors inside a ``StringIndexerModel``.
+Its size is the number of categories, which is checked as it is brought to the
+driver, ranked there and shipped to the executors inside a ``StringIndexerModel``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerofare.columns import FEATURES
@@ -28,32 +28,29 @@ def category_counts(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def rank_categories(counts: DataFrame, column: str, output: str) -> DataFrame:
-    """0-based rank by row count, most frequent first, ties by the value ascending.
+def dictionary_rows(df: DataFrame, column: str, limit: int = MAX_CATEGORIES) -> list[tuple[str, int, float]]:
+    """(value, rows, index): 0-based rank by row count, most frequent first, ties by value.
 
-    ``counts`` has one row per category; the ranking window runs over that small
-    table only.
+    The grouped count is combined map-side; at most ``limit + 1`` of its rows are
+    brought back, so an unbounded column fails the check instead of flooding the
+    driver. Python orders text by code point, as Spark orders UTF-8 bytes.
     """
-    order = Window.orderBy(F.col("rows").desc(), F.col(column).asc())
-    return counts.withColumn(output, (F.row_number().over(order) - 1).cast("double"))
-
-
-def fit_dictionary(df: DataFrame, column: str, output: str) -> DataFrame:
-    """The ranked dictionary of ``column``: value, rows, index."""
-    return rank_categories(category_counts(df, column), column, output).select(column, "rows", output)
-
-
-def collect_dictionary(dictionary: DataFrame, column: str, output: str, limit: int = MAX_CATEGORIES) -> list[tuple]:
-    """(value, rows, index) in index order, after checking that the dictionary is bounded."""
-    rows = dictionary.select(column, "rows", output).limit(limit + 1).collect()
+    rows = category_counts(df, column).limit(limit + 1).collect()
     if len(rows) > limit:
         raise DictionaryTooLarge(f"{column} has more than {limit} categories")
-    return [tuple(r) for r in sorted(rows, key=lambda r: r[2])]
+    ordered = sorted(rows, key=lambda r: (-r["rows"], r[column] is None, r[column] or ""))
+    return [(r[column], int(r["rows"]), float(i)) for i, r in enumerate(ordered)]
+
+
+def fit_dictionary(df: DataFrame, column: str, output: str, limit: int = MAX_CATEGORIES) -> DataFrame:
+    """The ranked dictionary of ``column`` as a small DataFrame: value, rows, index."""
+    schema = f"`{column}` string, rows bigint, `{output}` double"
+    return df.sparkSession.createDataFrame(dictionary_rows(df, column, limit), schema)
 
 
-def dictionary_labels(dictionary: DataFrame, column: str, output: str, limit: int = MAX_CATEGORIES) -> list[str]:
-    """Category values in index order, after checking that the dictionary is bounded."""
-    return [r[0] for r in collect_dictionary(dictionary, column, output, limit)]
+def dictionary_labels(df: DataFrame, column: str, limit: int = MAX_CATEGORIES) -> list[str]:
+    """Category values of ``column`` in index order."""
+    return [r[0] for r in dictionary_rows(df, column, limit)]
 
 
 def indexer(labels: Sequence[str], column: str, output: str, handle_invalid: str = "error") -> StringIndexerModel:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerofare.columns import CONTINUOUS_FEATURES, FEATURES, KEY, LABEL, SEED
-from aerofare.operators.encode import dictionary_labels, fit_dictionary, indexer, minmax_ranges as ranges_of, minmax_scale as scale
+from aerofare.operators.encode import dictionary_labels, indexer, minmax_ranges as ranges_of, minmax_scale as scale
 from aerofare.operators.metrics import regression_metrics
 from aerofare.operators.split import SPLITS, assign_holdout, assign_split, seeded_split, split_counts as counts_of
 from aerofare.operators.split import assign_folds
@@ -52,8 +52,7 @@ def destination_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 def destination_index_train_only(spark: SparkSession, folder: str) -> DataFrame:
     """Destination index from a dictionary fitted on train rows; unseen codes get the dictionary size."""
     rows = model_table_for(spark, folder).rows(spark).select(*KEY, "split", "destinationAirport")
-    train_dictionary = fit_dictionary(rows.filter(F.col("split") == "train"), "destinationAirport", "destinationAirportId")
-    labels = dictionary_labels(train_dictionary, "destinationAirport", "destinationAirportId")
+    labels = dictionary_labels(rows.filter(F.col("split") == "train"), "destinationAirport")
     return indexer(labels, "destinationAirport", "destinationAirportId", handle_invalid="keep").transform(rows)
 
 

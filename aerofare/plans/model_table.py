@@ -24,7 +24,7 @@ from pyspark.util import inheritable_thread_target
 
 from aerofare import workspace
 from aerofare.columns import FEATURES
-from aerofare.operators.encode import collect_dictionary, feature_array, fit_dictionary, indexer
+from aerofare.operators.encode import dictionary_rows, feature_array, indexer
 from aerofare.operators.prepare import accepted_rows, rejected_rows
 from aerofare.operators.split import assign_split, split_counts as counts_of
 from aerofare.sources.tables import itineraries as read_itineraries
@@ -106,7 +106,7 @@ def build_model_table(spark: SparkSession, itineraries: DataFrame, folder: str |
         lambda: rejected_rows(itineraries).write.mode("errorifexists").parquet(f"{folder}/rejects"),
     )
     prepared = spark.read.parquet(f"{folder}/prepared")
-    rows = collect_dictionary(fit_dictionary(prepared, "destinationAirport", "destinationAirportId"), "destinationAirport", "destinationAirportId")
+    rows = dictionary_rows(prepared, "destinationAirport")
     labels = [r[0] for r in rows]
     run_together(
         spark,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from aerofare.operators.encode import dictionary_labels, fit_dictionary, indexer, minmax_ranges, minmax_scale
+from aerofare.operators.encode import DictionaryTooLarge, dictionary_labels, fit_dictionary, indexer, minmax_ranges, minmax_scale
 from aerofare.operators.metrics import metrics_row, regression_metrics
 from aerofare.operators.prepare import drop_copies, drop_unused, fill_numbers
 from aerofare.operators.scan import max_before
@@ -19,13 +19,15 @@ def test_dictionary_ranks_by_count_then_code(spark):
     df = spark.createDataFrame([(c,) for c in "b a c c b a c d".split()], "code string")
     d = fit_dictionary(df, "code", "id")
     assert sorted((r["code"], r["rows"], r["id"]) for r in d.collect()) == [("a", 2, 1.0), ("b", 2, 2.0), ("c", 3, 0.0), ("d", 1, 3.0)]
-    labels = dictionary_labels(d, "code", "id")
+    labels = dictionary_labels(df, "code")
     assert labels == ["c", "a", "b", "d"]
     unseen = spark.createDataFrame([("z",), ("a",)], "code string")
     got = [r["id"] for r in indexer(labels, "code", "id", handle_invalid="keep").transform(unseen).collect()]
     assert got == [4.0, 1.0]
     with pytest.raises(Exception):
         indexer(labels, "code", "id").transform(unseen).collect()
+    with pytest.raises(DictionaryTooLarge):
+        dictionary_labels(df, "code", limit=3)
 
 
 def test_minmax_scale_constant_and_unclipped(spark):
