@@ -153,3 +153,10 @@ def test_bin_thresholds_within_rank_error(spark, small_dir):
             high = sum(1 for v in values if v <= t)
             target = k * n / 32
             assert low - 0.01 * n <= target <= high + 0.01 * n, (name, k)
+
+
+def test_feature_array_turns_booleans_into_doubles(spark):
+    from aerofare.operators.encode import feature_array
+
+    df = spark.createDataFrame([(1, True), (0, False)], "n int, flag boolean")
+    assert [r[0] for r in df.select(feature_array(("n", "flag"))).collect()] == [[1.0, 1.0], [0.0, 0.0]]
