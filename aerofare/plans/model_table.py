@@ -15,14 +15,13 @@ pipeline reuses its materialised model table for every model job of a data refre
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from aerofare import workspace
+from aerofare.concurrent import run_together
 from aerofare.columns import FEATURES
 from aerofare.operators.encode import dictionary_rows, feature_array, indexer
 from aerofare.operators.prepare import accepted_rows, rejected_rows
@@ -116,13 +115,6 @@ def build_model_table(spark: SparkSession, itineraries: DataFrame, folder: str |
     return ModelTable(folder=folder, labels=tuple(labels))
 
 
-def run_together(spark: SparkSession, *jobs) -> None:
-    """Submit independent Spark actions at the same time and wait for all of them."""
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        for future in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
-            future.result()
-
-
 _BUILT: dict[tuple, ModelTable] = {}
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -21,9 +20,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from aerofare.columns import CATEGORY_SLOT, FEATURES, LABEL, NUM_FOLDS, SEED
+from aerofare.concurrent import run_all
 from aerofare.operators.metrics import metrics_row
 from aerofare.operators.split import assign_folds, assign_holdout
 
@@ -127,15 +126,6 @@ def first_best(scores: Sequence[float | None]) -> int:
     return 0 if best is None else best
 
 
-def _run_all(spark: SparkSession, jobs: list, parallelism: int) -> list:
-    """Run independent fits concurrently; each submits its own Spark jobs."""
-    if parallelism <= 1 or len(jobs) <= 1:
-        return [job() for job in jobs]
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [f.result() for f in futures]
-
-
 def _select(estimator: Estimator, candidates: list[dict], train: DataFrame, trials: list[tuple[int, DataFrame, DataFrame]], parallelism: int):
     """Fit every (candidate, fit rows) trial and score it; refit the winner on all rows.
 
@@ -151,7 +141,7 @@ def _select(estimator: Estimator, candidates: list[dict], train: DataFrame, tria
     refit_now = len(candidates) == 1
     if refit_now:
         jobs.append(lambda: estimator.copy(maps[0]).fit(train))
-    results = _run_all(train.sparkSession, jobs, parallelism)
+    results = run_all(train.sparkSession, jobs, parallelism)
     model = results.pop() if refit_now else None
     per_candidate: list[list[tuple[int, float | None]]] = [[] for _ in candidates]
     for ci, n_scored, r2 in results:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from aerofare import workspace
+from aerofare.concurrent import run_together
 from aerofare.operators.prepare import PREPARED_COLUMNS, accepted_rows, rejected_rows
 from aerofare.plans.model_table import MODEL_ROWS_CTE
 from aerofare.sources.tables import itineraries as read_itineraries
@@ -49,9 +50,15 @@ class CleanTable:
 
 
 def load_batch(spark: SparkSession, raw: DataFrame, target: CleanTable) -> None:
-    """Prepare one batch of raw rows and append what the clean table and quarantine lack."""
-    append_new(spark, with_search_day(accepted_rows(raw)), target.table_path, "searchDay")
-    append_new(spark, with_capture_day(rejected_rows(raw)), target.quarantine_path, "captureDay")
+    """Prepare one batch of raw rows and append what the clean table and quarantine lack.
+
+    The two targets are independent, so both appends are submitted together.
+    """
+    run_together(
+        spark,
+        lambda: append_new(spark, with_search_day(accepted_rows(raw)), target.table_path, "searchDay"),
+        lambda: append_new(spark, with_capture_day(rejected_rows(raw)), target.quarantine_path, "captureDay"),
+    )
 
 
 def load_capture_days(spark: SparkSession, itineraries: DataFrame, target: CleanTable, first: dt.date, last: dt.date) -> None:
