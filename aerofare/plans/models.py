@@ -169,7 +169,7 @@ def holdout_stump(spark: SparkSession, folder: str, ratio: float = STUMP_HOLDOUT
 # ---------------------------------------------------------------- tuning
 
 
-def tune(spark: SparkSession, table: ModelTable, m: Method, parallelism: int = training.DEFAULT_PARALLELISM) -> tuple[Selection, tuple]:
+def tune(spark: SparkSession, table: ModelTable, m: Method, parallelism: int | None = None) -> tuple[Selection, tuple]:
     """Search the method's candidates on train rows, refit the winner, measure it on test rows."""
     check_max_bins(m, len(table.labels))
     train, test = training.train_and_test(spark, table, table.labels)

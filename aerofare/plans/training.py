@@ -101,7 +101,21 @@ def score(model: Model, df: DataFrame) -> tuple[int, float | None, float | None]
 
 
 DEFAULT_PARALLELISM = 4
-"""Model fits of one tuning run submitted to Spark at the same time."""
+"""Model fits of one tuning run submitted at the same time when one fit cannot fill the cluster."""
+
+
+def fit_parallelism(train: DataFrame, requested: int | None = None) -> int:
+    """How many fits to run at once: ``requested``, else concurrent only for small inputs.
+
+    A training input with no more partitions than the cluster has cores leaves cores
+    idle in every level pass, so several fits overlap well. A large input keeps the
+    cluster busy with one fit, and concurrent fits would only multiply the cached
+    binned rows, so they run one at a time.
+    """
+    if requested is not None:
+        return requested
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return DEFAULT_PARALLELISM if train.rdd.getNumPartitions() <= cores else 1
 
 
 @dataclass
@@ -153,7 +167,7 @@ def _mean(values: list[float | None]) -> float | None:
     return None if not values or any(v is None for v in values) else sum(values) / len(values)
 
 
-def cross_validate(estimator: Estimator, candidates: list[dict], train: DataFrame, folds: int = NUM_FOLDS, parallelism: int = DEFAULT_PARALLELISM) -> Selection:
+def cross_validate(estimator: Estimator, candidates: list[dict], train: DataFrame, folds: int = NUM_FOLDS, parallelism: int | None = None) -> Selection:
     """k-fold cross-validation on hash folds of the training rows, then a refit on all of them.
 
     Folds come from the salted hash of the itinerary id, so they repeat and keep
@@ -167,7 +181,7 @@ def cross_validate(estimator: Estimator, candidates: list[dict], train: DataFram
         for ci in range(len(candidates))
         for k in range(folds)
     ]
-    per_candidate, model = _select(estimator, candidates, train, trials, parallelism)
+    per_candidate, model = _select(estimator, candidates, train, trials, fit_parallelism(train, parallelism))
     scores = [_mean([r2 for _, r2 in rows]) for rows in per_candidate]
     chosen = first_best(scores)
     if model is None:
@@ -175,14 +189,14 @@ def cross_validate(estimator: Estimator, candidates: list[dict], train: DataFram
     return Selection(candidates, scores, chosen, model, time.perf_counter() - start, per_candidate)
 
 
-def holdout_validate(estimator: Estimator, candidates: list[dict], train: DataFrame, ratio: float, parallelism: int = DEFAULT_PARALLELISM) -> Selection:
+def holdout_validate(estimator: Estimator, candidates: list[dict], train: DataFrame, ratio: float, parallelism: int | None = None) -> Selection:
     """Fit each candidate on the hash 'fit' part, score R² on 'validate', refit the best on all rows."""
     start = time.perf_counter()
     parted = assign_holdout(train, ratio)
     fit_rows = parted.filter(F.col("part") == "fit")
     validate_rows = parted.filter(F.col("part") == "validate")
     trials = [(ci, fit_rows, validate_rows) for ci in range(len(candidates))]
-    per_candidate, model = _select(estimator, candidates, train, trials, parallelism)
+    per_candidate, model = _select(estimator, candidates, train, trials, fit_parallelism(train, parallelism))
     scores = [rows[0][1] for rows in per_candidate]
     chosen = first_best(scores)
     if model is None:
