@@ -84,7 +84,9 @@ def _append_fresh(spark: SparkSession, batch: DataFrame, path: str, partition: s
             cond = cond | F.col(partition).isNull()
         held = held.filter(cond)
     fresh = batch.join(held.select(*key), on=list(key), how="left_anti")
-    fresh.write.mode("append").partitionBy(partition).parquet(path)
+    # Rebalance by the partition column so each day gets few, evenly sized files:
+    # adaptive execution merges small days and splits a day that holds many rows.
+    fresh.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
