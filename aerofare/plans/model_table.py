@@ -110,7 +110,7 @@ def build_model_table(spark: SparkSession, itineraries: DataFrame, folder: str |
     run_together(
         spark,
         lambda: model_rows(prepared, labels).select(*MODEL_COLUMNS).write.parquet(f"{folder}/table"),
-        lambda: spark.createDataFrame(rows, DICTIONARY_SCHEMA).write.parquet(f"{folder}/dictionary"),
+        lambda: spark.createDataFrame(rows, DICTIONARY_SCHEMA).coalesce(1).write.parquet(f"{folder}/dictionary"),
     )
     return ModelTable(folder=folder, labels=tuple(labels))
 
