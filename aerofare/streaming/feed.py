@@ -44,21 +44,39 @@ class LatestFares:
         return f"{self.folder}/checkpoint"
 
 
-def latest_per_pair(messages: DataFrame) -> DataFrame:
-    """Winner and message count per pair, for a batch or a streaming DataFrame of messages."""
-    live = messages.filter(F.col("op").isNotNull()).dropDuplicates(["updateId"])
+def latest_per_pair(messages: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """Winner and message count per pair, for a batch or a streaming DataFrame of messages.
+
+    By default every ``updateId`` ever seen is remembered, which is exact. A stream
+    may pass ``redelivery_window`` (for example ``"7 days"``) to keep only that much
+    arrival time in the deduplication state; a redelivery arriving later than that
+    would then be counted again.
+    """
+    live = messages.filter(F.col("op").isNotNull())
+    if redelivery_window is None:
+        live = live.dropDuplicates(["updateId"])
+    else:
+        live = live.withWatermark("receivedAt", redelivery_window).dropDuplicatesWithinWatermark(["updateId"])
     winner = F.max_by(F.struct(*WINNER_FIELDS), F.struct("capturedAt", "updateId"))
     return live.groupBy(*PAIR).agg(winner.alias("w"), F.count(F.lit(1)).alias("messages"))
 
 
-def start_latest_fares(spark: SparkSession, landing: str, schema: StructType, target: LatestFares, files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
+def start_latest_fares(
+    spark: SparkSession,
+    landing: str,
+    schema: StructType,
+    target: LatestFares,
+    files_per_trigger: int = 1,
+    trigger: dict | None = None,
+    redelivery_window: str | None = None,
+) -> StreamingQuery:
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target.changes_path}/batch={batch_id}")
 
     return (
-        latest_per_pair(source)
+        latest_per_pair(source, redelivery_window)
         .writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", target.checkpoint_path)

@@ -188,3 +188,18 @@ def test_stream_scoring_equals_batch_scoring(spark, small_dir):
     batch = PipelineModel.load(model_path).transform(accepted_rows(raw))
     expected = {(r["legID"], r["capturedAt"]): (r["prediction"], r["totalFare"]) for r in batch.collect()}
     assert streamed == expected
+
+
+def test_feed_stream_with_a_redelivery_window(spark, small_dir):
+    feed = fare_updates(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="feedw-", dir=spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    landing = root + "/landing"
+    os.makedirs(landing)
+    target = LatestFares(root + "/out")
+    _land(feed, landing, "all")
+    start_latest_fares(spark, landing, feed.schema, target, redelivery_window="400 days").awaitTermination()
+    got = sorted(tuple(r) for r in publish_latest(spark, target).collect())
+    batch = latest_per_pair(feed).filter(F.col("w.op") == "U").select(
+        "legID", "searchDate", "w.updateId", "w.baseFare", "w.totalFare", "w.seatsRemaining", "w.capturedAt", "messages"
+    )
+    assert got == sorted(tuple(r) for r in batch.collect())
