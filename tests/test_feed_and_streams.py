@@ -203,3 +203,17 @@ def test_feed_stream_with_a_redelivery_window(spark, small_dir):
         "legID", "searchDate", "w.updateId", "w.baseFare", "w.totalFare", "w.seatsRemaining", "w.capturedAt", "messages"
     )
     assert got == sorted(tuple(r) for r in batch.collect())
+
+
+def test_incremental_merge_of_written_state(spark, small_dir):
+    from aerofare.plans.fares import apply_more_messages, merge_fare_feed
+
+    caps, feed = itineraries(spark, small_dir), fare_updates(spark, small_dir)
+    cut = feed.agg(F.expr("percentile_approx(unix_micros(receivedAt), 0.5)")).first()[0]
+    early = feed.filter(F.unix_micros("receivedAt") <= cut)
+    whole = merge_fare_feed(spark, caps, feed, summary=False)
+    first = merge_fare_feed(spark, caps, early, summary=False)
+    # The second run re-applies the early messages as well: nothing may change twice.
+    second = apply_more_messages(spark, first, feed)
+    rows = lambda m: sorted(tuple(r) for r in spark.read.parquet(m.current_path).collect())
+    assert rows(second) == rows(whole)
