@@ -215,5 +215,8 @@ def test_incremental_merge_of_written_state(spark, small_dir):
     first = merge_fare_feed(spark, caps, early, summary=False)
     # The second run re-applies the early messages as well: nothing may change twice.
     second = apply_more_messages(spark, first, feed)
-    rows = lambda m: sorted(tuple(r) for r in spark.read.parquet(m.current_path).collect())
+
+    def rows(merge):
+        return sorted(tuple(r) for r in spark.read.parquet(merge.current_path).collect())
+
     assert rows(second) == rows(whole)
