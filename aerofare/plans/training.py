@@ -56,14 +56,16 @@ def with_vector(df: DataFrame, labels: Sequence[str] | None, slots: Sequence[int
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a small single-file input at least one partition per core before fitting.
+    """Give a small input at least one partition per two cores before fitting.
 
-    Large inputs already have many partitions and are left alone; the round-robin
-    repartition sorts first, so the row placement, and a seeded fit, repeat.
+    A fit on a small input is bound by per-job overhead, so more partitions than
+    that gain nothing, and concurrent tuning fits share the cores. Large inputs
+    already have many partitions and are left alone; the round-robin repartition
+    sorts first, so the row placement, and a seeded fit, repeat.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+    target = max(1, df.sparkSession.sparkContext.defaultParallelism // 2)
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
