@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -31,9 +31,8 @@ def root(spark: SparkSession) -> str:
             f"{_CONF} is not set; name a shared folder (HDFS, object store) for intermediate tables"
         )
     folder = tempfile.mkdtemp(prefix="aerofare-")
-    spark.conf.set(_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -47,3 +46,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder path under the workspace (not yet created)."""
     return f"{root(spark)}/aerofare/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once as Parquet under the workspace and read back.
+
+    Cuts the lineage at a table every executor can read, so a lost executor costs
+    a re-read and later jobs do not recompute what led here.
+    """
+    path = new_folder(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
