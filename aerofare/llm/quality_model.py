@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerofare.llm.words import Tile, byte_codes, mix, prefix_hashes, span_hashes, tiles, words
 from aerofare.sources.tables import read_table
@@ -127,24 +128,33 @@ def held_out(column: str) -> Column:
     return F.coalesce(F.crc32(F.col(column).cast("string")) % HELD_OUT_OF == HELD_OUT, F.lit(False))
 
 
-def _score(column: int, weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the score in front of each row; the text is its first column."""
     for batch in batches:
         scores = np.full(len(batch), float(_logistic(weights[-1])))
-        for tile in tiles(batch.column(column)):
+        for tile in tiles(batch.column(0)):
             index, owner = _features(tile)
             total = np.bincount(owner, weights[index], len(tile))
             count = np.maximum(np.bincount(owner, minlength=len(tile)), 1)
             scores[tile.first : tile.first + len(tile)] = _logistic(weights[-1] + SCALE * total / count)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:column], *batch.columns[column + 1 :], pa.array(scores)], [*(n for k, n in enumerate(batch.schema.names) if k != column), "score"])
+        yield pa.RecordBatch.from_arrays([pa.array(scores), *batch.columns[1:]], ["score", *batch.schema.names[1:]])
 
 
-def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
-    """doc_id, held_out, score, predicted of each document, empty and null texts included."""
-    scored = documents.select("doc_id", "text").mapInArrow(partial(_score, 1, weights), "doc_id long, score double")
-    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+def score_quality(documents: DataFrame, weights: np.ndarray, keep: list[str] | None = None) -> DataFrame:
+    """score and predicted of every document, null and empty texts included.
+
+    ``keep`` names the columns of ``documents`` to return with them, all but ``score``
+    and ``predicted`` by default. None of them has a part in the score.
+    """
+    keep = [c for c in documents.columns if c not in ("score", "predicted")] if keep is None else keep
+    rows = documents.select(F.col("text").alias("_scored"), *keep)
+    schema = T.StructType([T.StructField("score", T.DoubleType()), *rows.schema.fields[1:]])
+    scored = rows.mapInArrow(partial(_score, weights), schema)
+    return scored.select(*keep, "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Learn quality from ``labels`` and score every row of ``documents``."""
     documents = read_table(spark, folder, "documents")
-    return score_quality(documents, learn_quality(documents, read_table(spark, folder, "labels")))
+    scored = score_quality(documents, learn_quality(documents, read_table(spark, folder, "labels")), ["doc_id"])
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
