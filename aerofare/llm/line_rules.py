@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerofare.sources.tables import read_table
+from aerofare.workspace import stored
 
 #: A line is boilerplate in a host above both limits: documents, and hundredths of the host's documents.
 MOST_DOCUMENTS, MOST_PERCENT = 10, 1
@@ -89,15 +90,16 @@ def text_measures(documents: DataFrame) -> DataFrame:
 def common_lines(documents: DataFrame, host: str) -> DataFrame:
     """(doc_id, common, common_size): each document's boilerplate lines and their characters.
 
-    Copies and near copies count once: documents are told apart by the smallest hash
-    among their lines, which such copies share.
+    Copies and near copies count once: documents with a line are told apart by the
+    smallest hash among their other lines, which such copies share.
     """
     lines = _given(_full_lines(F.col("text")), lambda own: F.transform(own, lambda x: F.struct(_line_key(x).alias("line"), F.length(x).alias("size"))))
     rows = documents.select("doc_id", F.coalesce(host, F.lit("")).alias("host"), lines.alias("lines")).filter(F.size("lines") > 0)
-    rows = rows.withColumn("family", F.array_min("lines.line"))
-    placed = rows.select("doc_id", "host", "family", F.inline("lines"))
+    rows = stored(documents.sparkSession, rows, "document-lines").withColumn("least", F.slice(F.array_sort(F.array_distinct("lines.line")), 1, 2))
+    others = F.when(F.col("line") == F.col("least")[0], F.coalesce(F.get("least", F.lit(1)), F.lit(0))).otherwise(F.col("least")[0])
+    placed = rows.select("doc_id", "host", "least", F.inline("lines")).select("doc_id", "host", "line", "size", others.alias("family"))
     counts = placed.groupBy("host", "line").agg(F.count_distinct("family").alias("documents")).filter(F.col("documents") > MOST_DOCUMENTS)
-    hosts = rows.groupBy("host").agg(F.count_distinct("family").alias("all"))
+    hosts = rows.groupBy("host").agg(F.count_distinct(F.col("least")[0]).alias("all"))
     common = counts.join(hosts, "host").filter(F.col("documents") * 100 > F.col("all") * MOST_PERCENT).select("host", "line")
     return placed.join(common, ["host", "line"]).groupBy("doc_id").agg(F.collect_set("line").alias("common"), F.sum("size").alias("common_size"))
 
@@ -114,13 +116,14 @@ def apply_line_rules(documents: DataFrame, host: str = "source") -> DataFrame:
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "cleaned", "left_share", "kept"]
     measured = text_measures(documents.drop(*measures))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    joined = measured.withColumn("base_failed", failed).join(common_lines(documents, host), "doc_id", "left")
+    measured = measured.withColumn("base_failed", failed).withColumn("_size", F.greatest(F.length("text"), F.lit(1)))
+    joined = measured.join(common_lines(documents, host), "doc_id", "left")
     cleaned = F.when(F.col("common").isNull(), F.col("text")).otherwise(
         F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("common", _line_key(x))), "\n"))
-    left = 1 - F.coalesce("common_size", F.lit(0)) / F.greatest(F.length("text"), F.lit(1))
+    left = 1 - F.coalesce("common_size", F.lit(0)) / F.coalesce("_size", F.lit(1))
     return joined.withColumn("cleaned", cleaned).withColumn("left_share", left).withColumn(
         "kept", ~F.col("base_failed") & (F.col("left_share") * 100 >= LEAST_LEFT_PERCENT)
-    ).drop("common", "common_size")
+    ).drop("common", "common_size", "_size")
 
 
 def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,11 +116,11 @@ def learn_quality(documents: DataFrame, labels: DataFrame, sample_size: int = TR
     labels = labels.select("doc_id", F.col("quality").cast("double").alias("label")).filter(~held_out("doc_id")).dropna()
     share = min(1.0, sample_size / max(1, labels.count()))
     draw = F.xxhash64("doc_id", F.lit("quality sample"))
-    drawn = labels.withColumn("draw", draw).filter(F.pmod("draw", F.lit(1_000_000)) < F.lit(round(share * 1_000_000)))
+    drawn = labels.withColumn("draw", draw).filter(F.pmod("draw", F.lit(10**15)) < F.lit(round(share * 10**15)))
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("draw", "label", "text")
     vectors = texts.mapInArrow(_vectors, "draw long, label double, indices binary, shares binary")
     row = vectors.repartition(1).sortWithinPartitions("draw", "indices").mapInArrow(_learn, "weights binary").first()
-    return np.frombuffer(row.weights, np.float32)
+    return np.frombuffer(row.weights, np.float32) if row else np.zeros((1 << WEIGHT_BITS) + 1, np.float32)
 
 
 def held_out(column: str) -> Column:
