@@ -9,6 +9,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+#: Python workers import the library too, wherever the tests are started from.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, (os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH"))))
+
+
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
