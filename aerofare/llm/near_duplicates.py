@@ -3,11 +3,10 @@
 Documents are sets of five-word shingles. Equal sets form one class, and only the
 class's first document goes on. Its signature, the minima of many universal hash
 functions, is cut into bands; documents that agree in a whole band are candidates.
-Within a bucket each document is paired with one centre, never with every other
-member, so a bucket of any size makes one pair a document. Candidate pairs pass a
-comparison of signatures and then of the full shingle sets. Further passes choose
-other centres in the buckets that still hold more than one component, until a pass
-finds no new link.
+A bucket's centre is its smallest document, and a document is first paired with a few
+centres of its buckets, never with every member. Candidate pairs pass a comparison of signatures and then of the full shingle sets.
+Further passes choose other centres in the buckets that still hold more than one
+component, until passes find no new link.
 """
 
 from __future__ import annotations
@@ -31,6 +30,9 @@ BANDS, BAND_ROWS = 36, 4
 #: A pair at the similarity limit keeps 75 % of its signature on average; under this
 #: share it is given up. A true link falls below it less than once in ten million.
 SIGNATURE_SHARE = 0.55
+#: Centres that the first pass compares a document with, of one a band at most. Later passes
+#: come back to every bucket that the links found so far do not connect.
+FIRST_CENTRES = 14
 #: Passes that must find nothing before the search for links ends.
 QUIET_PASSES = 2
 
@@ -158,7 +160,8 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFram
     crowded = members.groupBy("band").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).filter("centre < last")
     buckets = stored(spark, members.join(crowded.select("band", "centre"), "band"), "buckets")
 
-    pairs = buckets.filter("doc_id <> centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
+    centres = F.slice(F.array_sort(F.collect_set("centre")), 1, FIRST_CENTRES)
+    pairs = buckets.groupBy(F.col("doc_id").alias("a")).agg(centres.alias("centres")).select("a", F.explode("centres").alias("b")).filter("a <> b")
     links = links.union(stored(spark, _confirmed(pairs, described, texts), "confirmed"))
     groups = connected_components(spark, links)
     quiet = salt = 0
