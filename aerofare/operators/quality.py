@@ -15,7 +15,6 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 from aerofare.columns import KEY, MODEL_INPUTS
 from aerofare.functions.dates import date_text_problem
 from aerofare.functions.duration import duration_problem
-from aerofare.operators.joins import bounded_broadcast
 
 
 def duration_rejects(itineraries: DataFrame) -> DataFrame:
@@ -108,6 +107,6 @@ def airport_codes(itineraries: DataFrame) -> DataFrame:
 
 def unknown_airport_rows(itineraries: DataFrame, airports: DataFrame) -> DataFrame:
     """Codes that equal no ``airportCode`` exactly, once per (legID, capturedAt, column, code)."""
-    known = bounded_broadcast(airports.select(F.col("airportCode").alias("code")).distinct())
+    known = airports.select(F.col("airportCode").alias("code")).distinct()
     unknown = airport_codes(itineraries).join(known, on="code", how="left_anti")
     return unknown.select(*KEY, "column", "code").distinct()

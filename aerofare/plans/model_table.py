@@ -122,11 +122,13 @@ def model_table_for(spark: SparkSession, folder: str, reuse: bool = True) -> Mod
     """The model table of the ``itineraries`` table of a data folder.
 
     With ``reuse`` a table this session already built from the very same input
-    files is returned instead of being rebuilt; input tables are treated as
-    immutable files, so new or replaced files give a new build.
+    files is returned instead of being rebuilt. Files are told apart by path, size
+    and modification time, so new or replaced files give a new build.
     """
     raw = read_itineraries(spark, folder)
-    key = (spark.sparkContext.applicationId, workspace.root(spark), tuple(sorted(raw.inputFiles())))
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = raw.select(file.alias("file")).distinct().agg(F.count("*"), F.sum(F.col("file").cast("decimal(20,0)"))).first()
+    key = (spark.sparkContext.applicationId, workspace.root(spark), folder, *files)
     if reuse and key in _BUILT:
         return _BUILT[key]
     table = build_model_table(spark, raw)

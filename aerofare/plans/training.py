@@ -55,18 +55,17 @@ def with_vector(df: DataFrame, labels: Sequence[str] | None, slots: Sequence[int
     return df.withColumn(output, array_to_vector(arr)).withMetadata(output, feature_metadata(labels, slots))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per two cores before fitting.
+FIT_PARTITIONS = 4
+"""The fewest partitions that training rows are fitted in."""
 
-    A fit on a small input is bound by per-job overhead, so more partitions than
-    that gain nothing, and concurrent tuning fits share the cores. Large inputs
-    already have many partitions and are left alone; the round-robin repartition
-    sorts first, so the row placement, and a seeded fit, repeat.
+
+def spread(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Training rows in at least so many partitions.
+
+    A seeded forest depends on how its rows are placed, so the number is never taken
+    from the cluster: the same table gives the same model on any number of cores.
     """
-    target = max(1, df.sparkSession.sparkContext.defaultParallelism // 2)
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df if df.rdd.getNumPartitions() >= partitions else df.repartition(partitions)
 
 
 def forest(**params) -> RandomForestRegressor:
@@ -103,21 +102,9 @@ def score(model: Model, df: DataFrame) -> tuple[int, float | None, float | None]
 
 
 DEFAULT_PARALLELISM = 4
-"""Model fits of one tuning run submitted at the same time when one fit cannot fill the cluster."""
-
+"""Model fits of one tuning run submitted at the same time, whatever the size of the input.
 
-def fit_parallelism(train: DataFrame, requested: int | None = None) -> int:
-    """How many fits to run at once: ``requested``, else concurrent only for small inputs.
-
-    A training input with no more partitions than the cluster has cores leaves cores
-    idle in every level pass, so several fits overlap well. A large input keeps the
-    cluster busy with one fit, and concurrent fits would only multiply the cached
-    binned rows, so they run one at a time.
-    """
-    if requested is not None:
-        return requested
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return DEFAULT_PARALLELISM if train.rdd.getNumPartitions() <= cores else 1
+Each fit caches its binned rows; pass 1 where executor memory holds only one copy."""
 
 
 @dataclass
@@ -169,7 +156,7 @@ def _mean(values: list[float | None]) -> float | None:
     return None if not values or any(v is None for v in values) else sum(values) / len(values)
 
 
-def cross_validate(estimator: Estimator, candidates: list[dict], train: DataFrame, folds: int = NUM_FOLDS, parallelism: int | None = None) -> Selection:
+def cross_validate(estimator: Estimator, candidates: list[dict], train: DataFrame, folds: int = NUM_FOLDS, parallelism: int = DEFAULT_PARALLELISM) -> Selection:
     """k-fold cross-validation on hash folds of the training rows, then a refit on all of them.
 
     Folds come from the salted hash of the itinerary id, so they repeat and keep
@@ -183,7 +170,7 @@ def cross_validate(estimator: Estimator, candidates: list[dict], train: DataFram
         for ci in range(len(candidates))
         for k in range(folds)
     ]
-    per_candidate, model = _select(estimator, candidates, train, trials, fit_parallelism(train, parallelism))
+    per_candidate, model = _select(estimator, candidates, train, trials, parallelism)
     scores = [_mean([r2 for _, r2 in rows]) for rows in per_candidate]
     chosen = first_best(scores)
     if model is None:
@@ -191,14 +178,14 @@ def cross_validate(estimator: Estimator, candidates: list[dict], train: DataFram
     return Selection(candidates, scores, chosen, model, time.perf_counter() - start, per_candidate)
 
 
-def holdout_validate(estimator: Estimator, candidates: list[dict], train: DataFrame, ratio: float, parallelism: int | None = None) -> Selection:
+def holdout_validate(estimator: Estimator, candidates: list[dict], train: DataFrame, ratio: float, parallelism: int = DEFAULT_PARALLELISM) -> Selection:
     """Fit each candidate on the hash 'fit' part, score R² on 'validate', refit the best on all rows."""
     start = time.perf_counter()
     parted = assign_holdout(train, ratio)
     fit_rows = parted.filter(F.col("part") == "fit")
     validate_rows = parted.filter(F.col("part") == "validate")
     trials = [(ci, fit_rows, validate_rows) for ci in range(len(candidates))]
-    per_candidate, model = _select(estimator, candidates, train, trials, fit_parallelism(train, parallelism))
+    per_candidate, model = _select(estimator, candidates, train, trials, parallelism)
     scores = [rows[0][1] for rows in per_candidate]
     chosen = first_best(scores)
     if model is None:
@@ -206,8 +193,8 @@ def holdout_validate(estimator: Estimator, candidates: list[dict], train: DataFr
     return Selection(candidates, scores, chosen, model, time.perf_counter() - start, per_candidate)
 
 
-def train_and_test(spark: SparkSession, table, labels: Sequence[str] | None, slots: Sequence[int] | None = None) -> tuple[DataFrame, DataFrame]:
+def train_and_test(spark: SparkSession, table, labels: Sequence[str] | None, slots: Sequence[int] | None = None, partitions: int = FIT_PARTITIONS) -> tuple[DataFrame, DataFrame]:
     """Training and test rows of a model table with their feature vectors."""
-    train = spread(with_vector(table.train(spark), labels, slots))
+    train = spread(with_vector(table.train(spark), labels, slots), partitions)
     test = with_vector(table.test(spark), labels, slots)
     return train, test

@@ -13,6 +13,7 @@ The result table keeps, per pair, the row of its latest batch.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,9 +87,13 @@ def start_latest_fares(
 
 
 def publish_latest(spark: SparkSession, target: LatestFares) -> DataFrame:
-    """Write the result table: each pair's row from its latest batch, if its winner is a U."""
+    """Write a new version of the result: each pair's row from its latest batch, if its winner is a U.
+
+    Every call writes a folder of its own, so readers of an earlier version are not disturbed.
+    """
     changes = spark.read.parquet(target.changes_path)
     last = changes.groupBy(*PAIR).agg(F.max_by(F.struct("w", "messages"), F.col("batch")).alias("r"))
     rows = last.select(*PAIR, "r.w.*", "r.messages").filter(F.col("op") == "U").select(*RESULT_COLUMNS)
-    rows.write.parquet(target.result_path)
-    return spark.read.parquet(target.result_path)
+    path = f"{target.result_path}/version-{time.time_ns()}"
+    rows.write.parquet(path)
+    return spark.read.parquet(path)

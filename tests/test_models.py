@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 
 import pytest
@@ -120,3 +121,13 @@ def test_largest_errors_are_ordered(spark, small_dir):
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     errs = [abs(r["error"]) for r in rows]
     assert errs == sorted(errs, reverse=True)
+
+
+def test_replaced_input_gives_a_new_model_table(spark, small_dir, tmp_path):
+    rows = spark.read.parquet(os.path.join(small_dir, "itineraries.parquet"))
+    path = str(tmp_path / "itineraries.parquet")
+    sizes = []
+    for part in (rows, rows.limit(100)):
+        part.coalesce(1).write.mode("overwrite").parquet(path)
+        sizes.append(model_table.model_table_build(spark, str(tmp_path)).count())
+    assert sizes[1] <= 100 < sizes[0]
