@@ -4,9 +4,9 @@ Documents are sets of five-word shingles. Equal sets form one class, and only th
 class's first document goes on. Its signature, the minima of many universal hash
 functions, is cut into bands; documents that agree in a whole band are candidates.
 A bucket's centre is its smallest document, and a document is first paired with a few
-centres of its buckets, never with every member. Candidate pairs pass a comparison of signatures and then of the full shingle sets.
-Further passes choose other centres in the buckets that still hold more than one
-component, until passes find no new link.
+centres of its buckets, never with every member. Candidate pairs pass a comparison of
+signatures and then of the full shingle sets. Further passes draw two other centres in
+each bucket that still holds more than one component, until a pass finds no new link.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ SIGNATURE_SHARE = 0.55
 #: come back to every bucket that the links found so far do not connect.
 FIRST_CENTRES = 14
 #: Passes that must find nothing before the search for links ends.
-QUIET_PASSES = 2
+QUIET_PASSES = 1
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -164,23 +164,26 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFram
     pairs = buckets.groupBy(F.col("doc_id").alias("a")).agg(centres.alias("centres")).select("a", F.explode("centres").alias("b")).filter("a <> b")
     links = links.union(stored(spark, _confirmed(pairs, described, texts), "confirmed"))
     groups = connected_components(spark, links)
+    # A bucket within one component can add nothing more, so each pass goes on with the mixed ones.
     quiet = salt = 0
     while quiet < QUIET_PASSES:
         salt += 1
         placed = buckets.select("band", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         placed = placed.select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+        buckets = stored(spark, placed.join(mixed.select("band"), "band", "left_semi"), "mixed-buckets")
         order = F.xxhash64("doc_id", "band", F.lit(salt))
-        centres = placed.groupBy("band").agg(
-            F.min_by("doc_id", order).alias("centre"), F.min_by("component", order).alias("centre_component"),
-            F.min("component").alias("least"), F.max("component").alias("most"),
-        ).filter("least < most").select("band", "centre", "centre_component")
-        pairs = placed.join(centres, "band").filter("component <> centre_component")
-        pairs = pairs.select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct()
+        centres = buckets.groupBy("band").agg(F.array(*(pick(F.struct("component", "doc_id"), order) for pick in (F.min_by, F.max_by))).alias("centres"))
+        others = F.filter("centres", lambda centre: centre["component"] != F.col("component"))["doc_id"]
+        near = buckets.join(centres, "band").select("doc_id", others.alias("others"))
+        near = near.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
+        pairs = near.select("doc_id", F.explode("others").alias("other"))
+        pairs = pairs.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
         found = stored(spark, _confirmed(pairs, described, texts), "confirmed")
         if found.isEmpty():
             quiet += 1
             continue
-        quiet, links = 0, links.union(found)
+        quiet, links = 0, groups.toDF("first_id", "doc_id").union(found)
         groups = connected_components(spark, links)
 
     return described.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
