@@ -28,11 +28,11 @@ def drop_copies(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def rejection_reason() -> Column:
-    """Why a row cannot enter the model table, or null when it can."""
+def rejection_reason(required: Iterable[str] = ()) -> Column:
+    """Why a row cannot enter the model table, or null when it can; ``required`` columns must not be null either."""
     problem = duration_problem("travelDuration")
     reason = F.when(problem.isNotNull(), F.concat(F.lit("travelDuration "), problem))
-    for flag in FLAGS:
+    for flag in (*FLAGS, *required):
         reason = reason.when(F.col(flag).isNull(), F.lit(f"{flag} null"))
     return reason
 
@@ -115,7 +115,7 @@ _RAW_INPUTS = (
 )
 
 
-def accepted_rows(itineraries: DataFrame, keep_missing_flags: bool = False) -> DataFrame:
+def accepted_rows(itineraries: DataFrame, keep_missing_flags: bool = False, required: Iterable[str] = ()) -> DataFrame:
     """Prepared rows: copies dropped, rejects removed, features derived, numbers filled.
 
     Only the columns the models read are scanned and shuffled. Filtering before the
@@ -123,7 +123,7 @@ def accepted_rows(itineraries: DataFrame, keep_missing_flags: bool = False) -> D
     ``keep_missing_flags`` the rows also say whether the raw label and base fare
     were missing before the fill.
     """
-    rows = itineraries.select(*_RAW_INPUTS).filter(rejection_reason().isNull())
+    rows = itineraries.select(*_RAW_INPUTS).filter(rejection_reason(required).isNull())
     rows = drop_copies(rows)
     extra: list[str] = []
     if keep_missing_flags:
@@ -137,11 +137,11 @@ def accepted_rows(itineraries: DataFrame, keep_missing_flags: bool = False) -> D
     return with_features(rows).select(*PREPARED_COLUMNS, *extra)
 
 
-def rejected_rows(itineraries: DataFrame) -> DataFrame:
+def rejected_rows(itineraries: DataFrame, required: Iterable[str] = ()) -> DataFrame:
     """Raw rows that cannot enter the model table, once each, with their reason.
 
     Only rejected rows are shuffled for the deduplication, with all their columns,
     so a quarantine keeps the whole evidence.
     """
-    rows = itineraries.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
+    rows = itineraries.withColumn("reason", rejection_reason(required)).filter(F.col("reason").isNotNull())
     return drop_copies(rows)

@@ -8,13 +8,14 @@ model fits, reports) read files instead of re-running the deduplication shuffle:
 3. fit the destination dictionary on the accepted rows (a grouped count);
 4. index the destination, assign the hashed split and lay out the feature array.
 
-Row counts per split are reported from the written table (``split_counts``).
+5. write the row counts per split beside the table.
 Within one session a model table built from the same input files is reused, as a
 pipeline reuses its materialised model table for every model job of a data refresh.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from aerofare.columns import FEATURES
 from aerofare.operators.encode import dictionary_rows, feature_array, indexer
 from aerofare.operators.prepare import accepted_rows, rejected_rows
 from aerofare.operators.split import assign_split, split_counts as counts_of
+from aerofare.sources import csv
 from aerofare.sources.tables import itineraries as read_itineraries
 
 MODEL_COLUMNS = (
@@ -67,6 +69,10 @@ class ModelTable:
     def dictionary_path(self) -> str:
         return f"{self.folder}/dictionary"
 
+    @property
+    def counts_path(self) -> str:
+        return f"{self.folder}/split-counts"
+
     def rows(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.table_path)
 
@@ -92,8 +98,10 @@ def model_rows(prepared: DataFrame, labels: list[str]) -> DataFrame:
 DICTIONARY_SCHEMA = "destinationAirport string, rows bigint, destinationAirportId double"
 
 
-def build_model_table(spark: SparkSession, itineraries: DataFrame, folder: str | None = None) -> ModelTable:
-    """Write the model table, its quarantine and its dictionary; return their places.
+def build_model_table(spark: SparkSession, itineraries: DataFrame, folder: str | None = None, required: Sequence[str] = ()) -> ModelTable:
+    """Write the model table, its quarantine, dictionary and split counts; return their places.
+
+    Rows with a null in a ``required`` column are quarantined too.
 
     Independent writes are submitted together: the prepared rows (the one full
     shuffle) with the quarantine, then the model table with the dictionary.
@@ -101,8 +109,8 @@ def build_model_table(spark: SparkSession, itineraries: DataFrame, folder: str |
     folder = folder or workspace.new_folder(spark, "model-table")
     run_together(
         spark,
-        lambda: accepted_rows(itineraries, keep_missing_flags=True).write.mode("errorifexists").parquet(f"{folder}/prepared"),
-        lambda: rejected_rows(itineraries).write.mode("errorifexists").parquet(f"{folder}/rejects"),
+        lambda: accepted_rows(itineraries, keep_missing_flags=True, required=required).write.mode("errorifexists").parquet(f"{folder}/prepared"),
+        lambda: rejected_rows(itineraries, required).write.mode("errorifexists").parquet(f"{folder}/rejects"),
     )
     prepared = spark.read.parquet(f"{folder}/prepared")
     rows = dictionary_rows(prepared, "destinationAirport")
@@ -112,7 +120,9 @@ def build_model_table(spark: SparkSession, itineraries: DataFrame, folder: str |
         lambda: model_rows(prepared, labels).select(*MODEL_COLUMNS).write.parquet(f"{folder}/table"),
         lambda: spark.createDataFrame(rows, DICTIONARY_SCHEMA).coalesce(1).write.parquet(f"{folder}/dictionary"),
     )
-    return ModelTable(folder=folder, labels=tuple(labels))
+    table = ModelTable(folder=folder, labels=tuple(labels))
+    counts_of(table.rows(spark)).write.parquet(table.counts_path)
+    return table
 
 
 _BUILT: dict[tuple, ModelTable] = {}
@@ -136,9 +146,21 @@ def model_table_for(spark: SparkSession, folder: str, reuse: bool = True) -> Mod
     return table
 
 
+def model_table_from_export(spark: SparkSession, path: str) -> ModelTable:
+    """Comma-separated itinerary exports at ``path`` to the model table, in one job.
+
+    The column types found in the text are written beside the table. Empty texts load as
+    null, so rows without an itinerary id or destination are quarantined as well.
+    """
+    folder = workspace.new_folder(spark, "model-table")
+    loaded = csv.read_raw(spark, path)
+    csv.schema_report(spark, csv.read_inferred(spark, path, multiline=True)).write.parquet(f"{folder}/column-types")
+    return build_model_table(spark, loaded, folder, required=("legID", "destinationAirport"))
+
+
 def split_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Model rows per split; a split without rows reports 0."""
-    return counts_of(model_table_for(spark, folder).rows(spark))
+    return spark.read.parquet(model_table_for(spark, folder).counts_path)
 
 
 def model_table_build(spark: SparkSession, folder: str) -> DataFrame:

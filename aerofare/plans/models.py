@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import MinMaxScaler, MinMaxScalerModel, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -361,13 +362,13 @@ def boosted_round_curve(spark: SparkSession, folder: str) -> DataFrame:
     return _metrics_frame(spark, rows, "round int, train_rmse double, test_rmse double, test_r2 double")
 
 
-def scoring_pipeline(labels: Sequence[str], forest_model) -> PipelineModel:
-    """The saved chain: destination dictionary (unseen codes get its size), feature layout, forest."""
+def scoring_pipeline(labels: Sequence[str], trees) -> PipelineModel:
+    """The saved chain: destination dictionary (unseen codes get its size), feature layout, trees."""
     return PipelineModel(
         stages=[
             indexer(labels, "destinationAirport", "destinationAirportId", handle_invalid="keep"),
             VectorAssembler(inputCols=list(FEATURES), outputCol=VECTOR),
-            forest_model,
+            trees,
         ]
     )
 
@@ -398,6 +399,21 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def tuned_boosted_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the tuned boosted trees with their preparation, reload them, and predict every test row.
+
+    Tuning checks first that the bin count covers all destinations. The predictions are
+    written to the workspace.
+    """
+    table = model_table_for(spark, folder)
+    selection, _ = tune(spark, table, method(tuning_grid(spark, folder), "boosted", "holdout"))
+    path = workspace.new_folder(spark, "tuned-boosted")
+    scoring_pipeline(table.labels, selection.model).write().save(path)
+    test = assign_split(table.prepared(spark)).filter(F.col("split") == "test")
+    scored = PipelineModel.load(path).transform(test).withColumn("features", vector_to_array(VECTOR))
+    return workspace.stored(spark, _prediction_rows(scored), "boosted-predictions")
+
+
 # Reference SQL (DuckDB) for the stump models, which predict group means. Views: itineraries, tuning_grid.
 _STUMP_MEANS = """
 , fit_means AS (

@@ -9,7 +9,7 @@ The declared-schema loader reads lines as text and parses each with ``from_csv``
 into text fields, then converts every field with the same rules the model
 preparation uses (lenient dates among them). A field that does not fit its type
 becomes null, and its line goes to a bad-records output with the raw text and
-the names of the offending columns. Everything stays in JVM expressions, so the
+the names of the offending columns; so does a line with too few or too many fields. Everything stays in JVM expressions, so the
 loader runs unchanged on a batch or a streaming DataFrame of lines.
 """
 
@@ -73,23 +73,34 @@ def write_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**EXPORT_OPTIONS).csv(path)
 
 
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_inferred(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read an export with types inferred from every line.
 
     Date texts stay text (``prefersDate`` off): they are judged later by the lenient
     date rule, which a plain date cast does not implement. Inference costs one
     extra pass over the files; production loads use ``parse_lines`` with the
-    declared types instead.
+    declared types instead. With ``multiline`` values may hold line breaks; each file is
+    then read by one task, so exports should come in many files.
     """
     return (
         spark.read.options(**EXPORT_OPTIONS)
         .option("inferSchema", "true")
         .option("prefersDate", "false")
-        .option("multiLine", "true")
+        .option("multiLine", multiline)
         .csv(path)
     )
 
 
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Read an export with the types of the itinerary table, where dates are still text.
+
+    Values may hold line breaks, so each file is read by one task.
+    """
+    types = {c: "string" if t == "date" else t for c, t in DECLARED_TYPES.items()}
+    schema = ", ".join(f"{c} {t}" for c, t in types.items())
+    return spark.read.options(**EXPORT_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+
+
 def schema_report(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Each column's 1-based position, header name and lower-case type name."""
     rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields, start=1)]
@@ -100,6 +111,12 @@ def _text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(c, StringType()) for c in columns])
 
 
+#: Holds the line where its number of fields is not that of the columns.
+_BROKEN = "_broken"
+#: Stands among the offending columns for a wrong number of fields.
+FIELD_COUNT = "field count"
+
+
 def header_line(columns: Sequence[str] = ITINERARY_COLUMNS) -> str:
     return ",".join(columns)
 
@@ -126,16 +143,16 @@ def parse_lines(lines: DataFrame, types: dict[str, str] = DECLARED_TYPES, text:
     body = lines.filter(F.col(text) != F.lit(header_line(columns)))
     parsed = body.select(
         F.col(text).alias("_line"),
-        F.from_csv(F.col(text), _text_schema(columns).simpleString(), EXPORT_OPTIONS).alias("_f"),
+        F.from_csv(F.col(text), _text_schema([*columns, _BROKEN]).simpleString(), EXPORT_OPTIONS | {"columnNameOfCorruptRecord": _BROKEN}).alias("_f"),
     )
-    typed, misfit_flags = [], []
+    typed, misfit_flags = [], [F.when(F.col("_f")[_BROKEN].isNotNull(), F.lit(FIELD_COUNT))]
     for c in columns:
         raw = F.col("_f")[c]
         value = _convert(raw, types[c])
         typed.append(value.alias(c))
         if types[c] != "string":
             misfit_flags.append(F.when(raw.isNotNull() & value.isNull(), F.lit(c)))
-    misfits = F.filter(F.array(*misfit_flags), lambda m: m.isNotNull()) if misfit_flags else F.array()
+    misfits = F.filter(F.array(*misfit_flags), lambda m: m.isNotNull())
     return parsed.select(*typed, "_line", misfits.alias("_misfits"))
 
 

@@ -21,7 +21,15 @@ from aerofare.concurrent import run_together
 from aerofare.operators.prepare import PREPARED_COLUMNS, accepted_rows, rejected_rows
 from aerofare.plans.model_table import MODEL_ROWS_CTE
 from aerofare.sources.tables import itineraries as read_itineraries
-from aerofare.streaming.sinks import AVAILABLE_NOW, append_new, read_table, utc_day, with_capture_day, with_search_day
+from aerofare.streaming.sinks import AVAILABLE_NOW, append_new, utc_day, with_capture_day, with_search_day
+
+
+_CLEAN_SCHEMA = """
+legID string, capturedAt timestamp, searchDate string, destinationAirport string, flightDayOfYear int,
+flightMonth int, flightYear int, SearchDayoftheYear int, travelDurationMin double, elapsedDays int,
+isBasicEconomy boolean, isRefundable boolean, isNonStop boolean, seatsRemaining int,
+totalTravelDistance int, baseFare double, totalFare double
+"""
 
 
 @dataclass(frozen=True)
@@ -43,7 +51,7 @@ class CleanTable:
         return f"{self.folder}/checkpoint"
 
     def rows(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.table_path, PREPARED_COLUMNS)
+        return spark.read.schema(_CLEAN_SCHEMA).parquet(self.table_path).select(*PREPARED_COLUMNS)
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.quarantine_path).drop("captureDay")
@@ -82,6 +90,7 @@ def load_incrementally(spark: SparkSession, itineraries: DataFrame, target: Clea
     target = target or CleanTable(workspace.new_folder(spark, "clean-itineraries"))
     span = capture_day_range(itineraries)
     if span is None:
+        load_batch(spark, itineraries.filter("capturedAt is not null"), target)
         return target
     day = span[0]
     while day <= span[1]:

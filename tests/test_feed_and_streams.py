@@ -13,7 +13,7 @@ from aerofare.sources import csv
 from aerofare.sources.tables import fare_updates, itineraries
 from aerofare.streaming.feed import LatestFares, latest_per_pair, publish_latest, start_latest_fares
 from aerofare.streaming.ingest import RawTable, start_export_ingest
-from aerofare.streaming.prepare import CleanTable, load_batch, start_prepare_stream
+from aerofare.streaming.prepare import CleanTable, load_batch, load_incrementally, start_prepare_stream
 
 
 def _state_rows(df):
@@ -81,7 +81,7 @@ def test_csv_export_round_trip(spark, small_dir):
     df = _odd_frame(spark, small_dir)
     path = tempfile.mkdtemp(prefix="export-", dir=spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
     csv.write_export(df, path + "/x")
-    back = csv.read_inferred(spark, path + "/x")
+    back = csv.read_inferred(spark, path + "/x", multiline=True)
     assert back.count() == 3
     expected = df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
     assert back.select(*df.columns).exceptAll(expected).count() == 0
@@ -220,3 +220,18 @@ def test_incremental_merge_of_written_state(spark, small_dir):
         return sorted(tuple(r) for r in spark.read.parquet(merge.current_path).collect())
 
     assert rows(second) == rows(whole)
+
+
+def test_lines_with_a_wrong_field_count_are_reported(spark):
+    # Made-up lines: one whole, one with a field too many, one cut short.
+    types = {"legID": "string", "elapsedDays": "int", "totalFare": "double"}
+    lines = ["legID,elapsedDays,totalFare", "a,1,10.5", "b,1,10.5,x", "c,1"]
+    parsed = csv.parse_lines(spark.createDataFrame([(x,) for x in lines], "value string"), types)
+    bad = {r["line"]: r["columns"] for r in csv.bad_records(parsed).collect()}
+    assert bad == {"b,1,10.5,x": [csv.FIELD_COUNT], "c,1": [csv.FIELD_COUNT]}
+    assert parsed.filter("legID = 'a'").select("elapsedDays", "totalFare").first() == (1, 10.5)
+
+
+def test_clean_loader_takes_an_empty_table(spark, small_dir):
+    empty = spark.read.parquet(f"{small_dir}/itineraries.parquet").limit(0)
+    assert load_incrementally(spark, empty).rows(spark).collect() == []

@@ -131,3 +131,12 @@ def test_replaced_input_gives_a_new_model_table(spark, small_dir, tmp_path):
         part.coalesce(1).write.mode("overwrite").parquet(path)
         sizes.append(model_table.model_table_build(spark, str(tmp_path)).count())
     assert sizes[1] <= 100 < sizes[0]
+
+
+def test_saved_boosted_trees_reach_the_accuracy_of_their_tuning_run(spark, small_dir, table):
+    rows = models.tuned_boosted_predictions(spark, small_dir)
+    n, r2, rmse = metrics_row(rows)
+    (best,) = models.boosted_holdout(spark, small_dir).filter("chosen").collect()
+    assert n == table.test(spark).count()
+    assert math.isclose(r2, best["test_r2"], rel_tol=1e-9) and math.isclose(rmse, best["test_rmse"], rel_tol=1e-9)
+    assert rows.select("legID", "capturedAt", "features").exceptAll(table.test(spark).select("legID", "capturedAt", "features")).isEmpty()
