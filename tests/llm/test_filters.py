@@ -6,8 +6,9 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
-from aerofare.llm.decontamination import benchmark_leaks
+from aerofare.llm.decontamination import benchmark_leaks, masks
 from aerofare.llm.host_trust import judge_pages, spread
 from aerofare.llm.line_rules import apply_line_rules
 from aerofare.llm.quality_model import document_quality, learn_quality, score_quality
@@ -47,6 +48,29 @@ def test_leaks_survive_substituted_words(spark):
     assert benchmark_leaks(spark, documents, benchmark.limit(0)).count() == 0
 
 
+def test_masks_catch_every_allowed_change():
+    for length in range(1, 14):
+        changes = length - -(-80 * length // 100)
+        for changed in combinations(range(length), changes):
+            assert any(
+                all(mark == "0" or at + k not in changed for k, mark in enumerate(mask))
+                for mask in masks(length) for at in range(length - len(mask) + 1)
+            ), (length, changed)
+
+
+def test_leaks_with_two_neighbours_changed_and_short_items(spark):
+    draw = random.Random(6)
+    words = lambda n: ["".join(draw.choices("abcdefg", k=6)) for _ in range(n)]
+    items = {13: words(13), 9: words(9), 5: words(5), 3: words(3)}
+    changed = {13: (3, 4), 9: (4,), 5: (0,), 3: ()}
+    rows = [(n, " ".join(words(20) + ["new" if k in changed[n] else w for k, w in enumerate(item)] + words(20))) for n, item in items.items()]
+    rows.append((99, " ".join(words(20) + ["new", *items[3][1:]] + ["new", "new", *items[9][2:]])))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.matched_words, r.start_word) for r in benchmark_leaks(spark, documents, benchmark).collect())
+    assert found == [(n, n, n - len(changed[n]), 20) for n in sorted(items)]
+
+
 def test_line_rules_measure_and_clean(spark):
     menu = "Home  Products  Contact 7 now"
     rows = [(k, f"{menu}\n" + " ".join(f"{chr(97 + k % 26)}{'x' * (k // 26)}{'y' * j}" for j in range(30)), "h", 1) for k in range(40)]
