@@ -90,16 +90,15 @@ def text_measures(documents: DataFrame) -> DataFrame:
 def common_lines(documents: DataFrame, host: str) -> DataFrame:
     """(doc_id, common, common_size): each document's boilerplate lines and their characters.
 
-    Copies and near copies count once: documents with a line are told apart by the
-    smallest hash among their other lines, which such copies share.
+    Copies count once: a document is told apart by the hash of its whole set of lines.
     """
     lines = _given(_full_lines(F.col("text")), lambda own: F.transform(own, lambda x: F.struct(_line_key(x).alias("line"), F.length(x).alias("size"))))
     rows = documents.select("doc_id", F.coalesce(host, F.lit("")).alias("host"), lines.alias("lines")).filter(F.size("lines") > 0)
-    rows = stored(documents.sparkSession, rows, "document-lines").withColumn("least", F.slice(F.array_sort(F.array_distinct("lines.line")), 1, 2))
-    others = F.when(F.col("line") == F.col("least")[0], F.coalesce(F.get("least", F.lit(1)), F.lit(0))).otherwise(F.col("least")[0])
-    placed = rows.select("doc_id", "host", "least", F.inline("lines")).select("doc_id", "host", "line", "size", others.alias("family"))
-    counts = placed.groupBy("host", "line").agg(F.count_distinct("family").alias("documents")).filter(F.col("documents") > MOST_DOCUMENTS)
-    hosts = rows.groupBy("host").agg(F.count_distinct(F.col("least")[0]).alias("all"))
+    rows = rows.withColumn("content", F.xxhash64(F.array_sort(F.array_distinct("lines.line"))))
+    rows = stored(documents.sparkSession, rows, "document-lines")
+    placed = rows.select("doc_id", "host", "content", F.inline("lines"))
+    counts = placed.groupBy("host", "line").agg(F.count_distinct("content").alias("documents")).filter(F.col("documents") > MOST_DOCUMENTS)
+    hosts = rows.groupBy("host").agg(F.count_distinct("content").alias("all"))
     common = counts.join(hosts, "host").filter(F.col("documents") * 100 > F.col("all") * MOST_PERCENT).select("host", "line")
     return placed.join(common, ["host", "line"]).groupBy("doc_id").agg(F.collect_set("line").alias("common"), F.sum("size").alias("common_size"))
 

@@ -71,6 +71,14 @@ def test_leaks_with_two_neighbours_changed_and_short_items(spark):
     assert found == [(n, n, n - len(changed[n]), 20) for n in sorted(items)]
 
 
+def test_lines_shared_by_different_documents_go(spark):
+    menu = [f"menu entry {chr(97 + k)}" for k in range(10)]
+    rows = [(k, "\n".join([*menu, " ".join(f"{chr(97 + k % 26)}{'x' * (k // 26)}{'y' * j}" for j in range(30))]), "h") for k in range(50)]
+    rows += [(100 + k, "one text in many copies\n" + " ".join(f"copied{'z' * j}" for j in range(30)), "h") for k in range(20)]
+    found = {r.doc_id: r.cleaned for r in apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {k: text.split("\n")[-1] if k < 100 else text for k, text, _ in rows}
+
+
 def test_line_rules_measure_and_clean(spark):
     menu = "Home  Products  Contact 7 now"
     rows = [(k, f"{menu}\n" + " ".join(f"{chr(97 + k % 26)}{'x' * (k // 26)}{'y' * j}" for j in range(30)), "h", 1) for k in range(40)]
