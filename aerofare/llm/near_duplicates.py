@@ -5,8 +5,13 @@ class's first document goes on. Its signature, the minima of many universal hash
 functions, is cut into bands; documents that agree in a whole band are candidates.
 A bucket's centre is its smallest document, and a document is first paired with a few
 centres of its buckets, never with every member. Candidate pairs pass a comparison of
-signatures and then of the full shingle sets. Further passes draw two other centres in
-each bucket that still holds more than one component, until a pass finds no new link.
+signatures and then of the full shingle sets.
+
+Buckets that still hold more than one component are then searched exactly. All members
+are compared with one centre. Two members that are both linked to it need nothing more.
+If one of them is not, a link between the two means that they differ from the centre in
+many of the same shingles, so members that share such a difference form a smaller bucket,
+which is searched in the same way with a centre of its own, until no bucket is left.
 """
 
 from __future__ import annotations
@@ -30,17 +35,16 @@ BANDS, BAND_ROWS = 36, 4
 #: A pair at the similarity limit keeps 75 % of its signature on average; under this
 #: share it is given up. A true link falls below it less than once in ten million.
 SIGNATURE_SHARE = 0.55
-#: Centres that the first pass compares a document with, of one a band at most. Later passes
-#: come back to every bucket that the links found so far do not connect.
+#: Centres that the first pass compares a document with, of one a band at most. The exact
+#: search comes back to every bucket that the links found so far do not connect.
 FIRST_CENTRES = 14
-#: Passes that must find nothing before the search for links ends.
-QUIET_PASSES = 1
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _RANDOM.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64)
 _ROWS_AT_ONCE = 1024
 
+_COMPARED = "doc_id long, centre long, linked boolean, differences array<long>, to_unlinked int, to_linked int"
 _DESCRIBED = "doc_id long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"
 
 
@@ -125,6 +129,58 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+def needed_differences(own: int, centre: int, differences: int) -> tuple[bool, int, int]:
+    """Whether a set is linked to a centre, and how many of its differences must be looked up.
+
+    With D for a set's differences from the centre, sets x and y are linked if
+    ``|x ^ y| <= q (|x| + |y|)``, where q follows from the similarity limit. So they share
+    at least ``(|Dx| + |Dy| - q (|x| + |y|)) / 2`` differences. If x or y is not linked to the
+    centre, this gives each side a least number that depends on its own sizes only. With all
+    differences in one order, the first shared one has ``least - 1`` others after it on either
+    side. The first count serves partners not linked to the centre, the second linked ones;
+    it is 0 for a linked set, as two linked sets are connected already.
+    """
+    above, below = 100 - SIMILARITY_PERCENT, 100 + SIMILARITY_PERCENT
+    excess = below * differences - above * (own + centre)
+    to_unlinked = max(differences - (below * differences + above * (centre - own)) // (2 * below), 0)
+    if excess <= 0:
+        return True, min(to_unlinked, differences), 0
+    return False, min(to_unlinked, differences), max(differences + 1 - -(-excess // (above + below)), 0)
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare documents with a centre; give the differences where a bucket has other members."""
+    for batch in batches:
+        rows = []
+        for crowded, own, centre in zip(batch.column(2).to_pylist(), shingle_sets(batch.column(3)), shingle_sets(batch.column(4)), strict=True):
+            differences = np.setxor1d(own, centre, assume_unique=True)
+            rows.append((*needed_differences(len(own), len(centre), len(differences)), differences.view(np.int64) if crowded else []))
+        linked, to_unlinked, to_linked, differences = zip(*rows) if rows else ((),) * 4
+        yield pa.record_batch(
+            [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(differences, pa.list_(pa.int64())), pa.array(to_unlinked, pa.int32()), pa.array(to_linked, pa.int32())],
+            ["doc_id", "centre", "linked", "differences", "to_unlinked", "to_linked"],
+        )
+
+
+def _smaller_buckets(compared: DataFrame) -> DataFrame:
+    """(bucket, doc_id, ready): documents that share one of their rarest differences from a centre.
+
+    A bucket is of use only if it is ``ready`` for some document: the others in it look for
+    documents linked to the centre.
+    """
+    compared = compared.filter(F.size("differences") > 0).withColumn("version", F.xxhash64("differences"))
+    key = ["doc_id", "centre", "version"]
+    each = compared.select(*key, F.explode("differences").alias("shingle"))
+    common = each.groupBy("centre", "shingle").agg(F.count("*").alias("times")).filter("times > 1")
+    shared = each.join(common, ["centre", "shingle"]).groupBy(key).agg(F.array_sort(F.collect_set(F.struct("times", "shingle"))).alias("shared"))
+    # What no other document shares comes first in the order and needs no bucket.
+    alone = F.size("differences") - F.size("shared")
+    placed = compared.join(shared, key).select("doc_id", "centre", "linked", *(F.slice("shared.shingle", F.lit(1), F.greatest(F.col(c) - alone, F.lit(0))).alias(c) for c in ("to_unlinked", "to_linked")))
+    ready = placed.select("doc_id", "centre", F.col("linked").alias("beside"), F.explode("to_unlinked").alias("shingle"), F.lit(True).alias("ready"))
+    waiting = placed.select("doc_id", "centre", F.lit(True).alias("beside"), F.explode("to_linked").alias("shingle"), F.lit(False).alias("ready"))
+    return ready.union(waiting).select(F.xxhash64("centre", "shingle", "beside").alias("bucket"), "doc_id", "ready").distinct()
+
+
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """``pairs`` (a, b) with ``column`` of either document beside it."""
     for end in ("a", "b"):
@@ -137,6 +193,36 @@ def _confirmed(pairs: DataFrame, described: DataFrame, texts: DataFrame) -> Data
     return _with_both(alike, texts, "text").mapInArrow(_linked, "a long, b long")
 
 
+def _links_past_centres(spark: SparkSession, buckets: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that connect the components within each bucket (bucket, doc_id), none left out.
+
+    Centres are chosen by one fixed rank. A smaller bucket has only documents that rank
+    below the centre it comes from, so the search ends.
+    """
+    def mixed(rows: DataFrame) -> DataFrame:
+        centre = F.max_by("doc_id", F.struct("rank", "doc_id")).alias("centre")
+        found = rows.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.bool_or("ready").alias("ready"), F.count("*").alias("size"), centre)
+        return found.filter("least < most and ready").select("bucket", "size", "centre")
+
+    placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    placed = placed.withColumn("ready", F.lit(True))
+    rows = stored(spark, placed.join(mixed(placed.withColumn("rank", F.lit(0))).select("bucket"), "bucket", "left_semi"), "mixed-buckets")
+    members = stored(spark, rows.groupBy("doc_id", "component").agg(F.count("*").alias("rank")), "mixed-members")
+    rows, links = rows.drop("component"), members.select("doc_id", F.col("doc_id").alias("centre")).limit(0)
+    while True:
+        rows = rows.join(members, "doc_id")
+        near = rows.select("bucket", "doc_id").join(mixed(rows), "bucket").filter("doc_id <> centre")
+        near = stored(spark, near.groupBy("doc_id", "centre").agg(F.max(F.col("size") > 2).alias("crowded")), "near-centres")
+        if near.isEmpty():
+            return links
+        for end in ("doc_id", "centre"):
+            near = near.join(texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"{end}_text")), end)
+        compared = near.select("doc_id", "centre", "crowded", "doc_id_text", "centre_text").mapInArrow(_compared, _COMPARED)
+        compared = stored(spark, compared, "compared")
+        links = links.union(compared.filter("linked").select("doc_id", "centre"))
+        rows = _smaller_buckets(compared)
+
+
 def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -164,27 +250,9 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFram
     pairs = buckets.groupBy(F.col("doc_id").alias("a")).agg(centres.alias("centres")).select("a", F.explode("centres").alias("b")).filter("a <> b")
     links = links.union(stored(spark, _confirmed(pairs, described, texts), "confirmed"))
     groups = connected_components(spark, links)
-    # A bucket within one component can add nothing more, so each pass goes on with the mixed ones.
-    quiet = salt = 0
-    while quiet < QUIET_PASSES:
-        salt += 1
-        placed = buckets.select("band", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        placed = placed.select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-        buckets = stored(spark, placed.join(mixed.select("band"), "band", "left_semi"), "mixed-buckets")
-        order = F.xxhash64("doc_id", "band", F.lit(salt))
-        centres = buckets.groupBy("band").agg(F.array(*(pick(F.struct("component", "doc_id"), order) for pick in (F.min_by, F.max_by))).alias("centres"))
-        others = F.filter("centres", lambda centre: centre["component"] != F.col("component"))["doc_id"]
-        near = buckets.join(centres, "band").select("doc_id", others.alias("others"))
-        near = near.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
-        pairs = near.select("doc_id", F.explode("others").alias("other"))
-        pairs = pairs.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
-        found = stored(spark, _confirmed(pairs, described, texts), "confirmed")
-        if found.isEmpty():
-            quiet += 1
-            continue
-        quiet, links = 0, groups.toDF("first_id", "doc_id").union(found)
-        groups = connected_components(spark, links)
+    found = _links_past_centres(spark, buckets.select(F.col("band").alias("bucket"), "doc_id"), groups, texts)
+    if not found.isEmpty():
+        groups = connected_components(spark, groups.toDF("first_id", "doc_id").union(found))
 
     return described.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),

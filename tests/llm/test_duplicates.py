@@ -62,6 +62,20 @@ def test_groups_follow_all_links(spark):
     assert all(r.n_shingles == len(sets[k]) and r.kept == (k == r.component_id) for k, r in found.items())
 
 
+def test_one_member_links_a_text_to_a_large_group(spark):
+    draw = random.Random(11)
+    edited = lambda own, places: ["".join(draw.choices("abcdefgh", k=9)) if k in places else w for k, w in enumerate(own)]
+    base = edited([""] * 1004, range(1004))
+    members = [edited(base, [5 + 3 * k]) for k in range(300)]
+    linked_by = {300 + k: 150 + 12 * k for k in range(12)}
+    rows = [" ".join(own) for own in members]
+    rows += [" ".join(edited(members[of], draw.sample([at for at in range(8, 990, 10) if abs(at - 5 - 3 * of) > 5], 28))) for of in linked_by.values()]
+    sets = [shingles(t) for t in rows]
+    near = {a: [b for b in range(len(rows)) if b != a and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])] for a in linked_by}
+    assert near == {a: [of] for a, of in linked_by.items()}
+    assert {r.component_id for r in near_duplicate_groups(spark, table(spark, rows)).collect()} == {0}
+
+
 def test_groups_of_odd_tables(spark):
     assert near_duplicate_groups(spark, table(spark, [])).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (4, "a b c d e f")], "doc_id long, text string")
