@@ -90,3 +90,25 @@ def minmax_scale(df: DataFrame, ranges: Sequence[tuple[float, float]], features:
         else:
             scaled.append((x - F.lit(lo)) / F.lit(hi - lo))
     return df.withColumn(output, F.array(*scaled))
+
+
+def out_of_fold_means(rows: DataFrame, column: str, label: str, output: str, folds: int) -> DataFrame:
+    """Each row's ``n`` and mean label of ``column``'s value, from rows that it may learn from.
+
+    ``rows`` have a ``fold``, null outside the training rows. A training row learns from the
+    training rows of the other folds, any other row from all of them, so no row sees its own
+    label. A value without such rows gets the mean over all values and an ``n`` of 0.
+
+    The sums of a value for every fold left out stand in one row, so the number of values
+    is unlimited and each row is joined once; a hot value is summed in each task first.
+    """
+    train = rows.filter("fold is not null")
+    left_out = [F.lit(True)] + [F.col("fold") != k for k in range(folds)]
+    sums = F.array(*[F.struct(F.count_if(use).alias("n"), F.sum(F.when(use, F.col(label))).alias("sum")) for use in left_out])
+    per_value = train.groupBy(F.col(column).alias("_value")).agg(sums.alias("_sums"))
+    overall = F.array(*[F.lit(s["sum"] / s["n"] if s["n"] else None).cast("double") for s in train.agg(sums).first()[0]])
+    found = rows.join(per_value, F.col(column).eqNullSafe(F.col("_value")), "left")
+    at = F.coalesce(F.col("fold") + 1, F.lit(0))
+    own = F.col("_sums")[at]
+    n = F.coalesce(own["n"], F.lit(0))
+    return found.withColumns({"n": n, output: F.when(n > 0, own["sum"] / n).otherwise(overall[at])}).drop("_value", "_sums")

@@ -115,17 +115,17 @@ _RAW_INPUTS = (
 )
 
 
-def accepted_rows(itineraries: DataFrame, keep_missing_flags: bool = False, required: Iterable[str] = ()) -> DataFrame:
+def accepted_rows(itineraries: DataFrame, keep_missing_flags: bool = False, required: Iterable[str] = (), carried: Iterable[str] = ()) -> DataFrame:
     """Prepared rows: copies dropped, rejects removed, features derived, numbers filled.
 
     Only the columns the models read are scanned and shuffled. Filtering before the
     deduplication is exact because copies share their rejection reason. With
     ``keep_missing_flags`` the rows also say whether the raw label and base fare
-    were missing before the fill.
+    were missing before the fill. Raw columns named in ``carried`` stay beside the features.
     """
-    rows = itineraries.select(*_RAW_INPUTS).filter(rejection_reason(required).isNull())
+    rows = itineraries.select(*_RAW_INPUTS, *carried).filter(rejection_reason(required).isNull())
     rows = drop_copies(rows)
-    extra: list[str] = []
+    extra = list(carried)
     if keep_missing_flags:
         rows = rows.withColumns(
             {
@@ -133,7 +133,7 @@ def accepted_rows(itineraries: DataFrame, keep_missing_flags: bool = False, requ
                 "baseFareMissing": F.col("baseFare").isNull() | F.isnan("baseFare"),
             }
         )
-        extra = ["labelMissing", "baseFareMissing"]
+        extra += ["labelMissing", "baseFareMissing"]
     return with_features(rows).select(*PREPARED_COLUMNS, *extra)
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerofare.columns import CONTINUOUS_FEATURES, FEATURES, KEY, LABEL, SEED
-from aerofare.operators.encode import dictionary_labels, indexer, minmax_ranges as ranges_of, minmax_scale as scale
+from aerofare.columns import CONTINUOUS_FEATURES, FEATURES, KEY, LABEL, NUM_FOLDS, SEED
+from aerofare.operators.encode import dictionary_labels, indexer, minmax_ranges as ranges_of, minmax_scale as scale, out_of_fold_means
 from aerofare.operators.metrics import regression_metrics
 from aerofare.operators.split import SPLITS, assign_holdout, assign_split, seeded_split, split_counts as counts_of
 from aerofare.operators.split import assign_folds
@@ -56,6 +56,14 @@ def destination_index_train_only(spark: SparkSession, folder: str) -> DataFrame:
     return indexer(labels, "destinationAirport", "destinationAirportId", handle_invalid="keep").transform(rows)
 
 
+def destination_fare_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Each destination as its mean fare, learned without the row's own itinerary or any test fare."""
+    rows = model_table_for(spark, folder).rows(spark).select(*KEY, "split", "destinationAirport", LABEL)
+    folded = assign_folds(rows).withColumn("fold", F.when(F.col("split") == "train", F.col("fold")))
+    encoded = out_of_fold_means(folded, "destinationAirport", LABEL, "destinationFare", NUM_FOLDS)
+    return encoded.select(*KEY, "split", "destinationAirport", "n", "destinationFare")
+
+
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """The ten features of each model row as separate double columns, in slot order."""
     rows = model_table_for(spark, folder).rows(spark)
@@ -320,3 +328,21 @@ SELECT destinationAirport, count(*) AS n,
   sqrt(sum(power(totalFare - (SELECT m FROM mean_train), 2)) / count(*)) AS rmse
 FROM model_rows WHERE split = 'test' GROUP BY destinationAirport
 """)
+
+DESTINATION_FARE_ENCODING_SQL = "WITH " + MODEL_ROWS_CTE + """
+, folded AS (
+  SELECT *, CASE WHEN split = 'train' THEN CAST(('0x' || substr(md5('fold:' || legID), 1, 8)) AS BIGINT) % 3 END AS fold FROM model_rows
+), kinds AS (SELECT DISTINCT destinationAirport, fold FROM folded),
+own AS (
+  SELECT k.destinationAirport, k.fold, count(t.legID) AS n, avg(t.totalFare) AS fare
+  FROM kinds k LEFT JOIN folded t ON t.split = 'train' AND t.destinationAirport = k.destinationAirport AND t.fold IS DISTINCT FROM k.fold
+  GROUP BY ALL
+), overall AS (
+  SELECT k.fold, avg(t.totalFare) AS fare
+  FROM (SELECT DISTINCT fold FROM folded) k LEFT JOIN folded t ON t.split = 'train' AND t.fold IS DISTINCT FROM k.fold GROUP BY ALL
+)
+SELECT f.legID, f.capturedAt, f.split, f.destinationAirport, o.n, CASE WHEN o.n > 0 THEN o.fare ELSE a.fare END AS destinationFare
+FROM folded f
+JOIN own o ON o.destinationAirport = f.destinationAirport AND o.fold IS NOT DISTINCT FROM f.fold
+JOIN overall a ON a.fold IS NOT DISTINCT FROM f.fold
+"""

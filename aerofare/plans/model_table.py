@@ -45,6 +45,9 @@ MODEL_COLUMNS = (
     "totalFare",
 )
 
+ORIGIN = "startingAirport"
+"""Stands in the written table beside the model columns, for reports and models by origin."""
+
 
 @dataclass(frozen=True)
 class ModelTable:
@@ -109,7 +112,7 @@ def build_model_table(spark: SparkSession, itineraries: DataFrame, folder: str |
     folder = folder or workspace.new_folder(spark, "model-table")
     run_together(
         spark,
-        lambda: accepted_rows(itineraries, keep_missing_flags=True, required=required).write.mode("errorifexists").parquet(f"{folder}/prepared"),
+        lambda: accepted_rows(itineraries, keep_missing_flags=True, required=required, carried=(ORIGIN,)).write.mode("errorifexists").parquet(f"{folder}/prepared"),
         lambda: rejected_rows(itineraries, required).write.mode("errorifexists").parquet(f"{folder}/rejects"),
     )
     prepared = spark.read.parquet(f"{folder}/prepared")
@@ -117,7 +120,7 @@ def build_model_table(spark: SparkSession, itineraries: DataFrame, folder: str |
     labels = [r[0] for r in rows]
     run_together(
         spark,
-        lambda: model_rows(prepared, labels).select(*MODEL_COLUMNS).write.parquet(f"{folder}/table"),
+        lambda: model_rows(prepared, labels).select(*MODEL_COLUMNS, ORIGIN).write.parquet(f"{folder}/table"),
         lambda: spark.createDataFrame(rows, DICTIONARY_SCHEMA).coalesce(1).write.parquet(f"{folder}/dictionary"),
     )
     table = ModelTable(folder=folder, labels=tuple(labels))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from aerofare.plans import analysis, fares, features, model_table, models, quality, tuning
+from aerofare.plans import analysis, drift, fares, features, itineraries, model_table, models, quality, tuning
 from aerofare.streaming import prepare as stream_prepare
 from conftest import assert_same_rows, duckdb_rows
 
@@ -50,6 +50,11 @@ CASES = {
     "fare_merge_summary": (fares.fare_merge_summary, fares.FARE_MERGE_SUMMARY_SQL),
     "clean_itinerary_append": (stream_prepare.clean_itinerary_append, stream_prepare.CLEAN_ROWS_SQL),
     "fare_by_lead_time": (analysis.fare_by_lead_time, analysis.FARE_BY_LEAD_TIME_SQL),
+    "flight_segments_build": (itineraries.flight_segments_build, itineraries.FLIGHT_SEGMENTS_SQL),
+    "fare_history_build": (itineraries.fare_history_build, itineraries.FARE_HISTORY_SQL),
+    "fare_known_at_search": (itineraries.fare_known_at_search, itineraries.KNOWN_AT_SEARCH_SQL),
+    "destination_fare_encoding": (features.destination_fare_encoding, features.DESTINATION_FARE_ENCODING_SQL),
+    "fare_drift_report": (drift.fare_drift_report, drift.FARE_DRIFT_SQL),
     "route_fare_summary": (analysis.route_fare_summary, analysis.ROUTE_FARE_SUMMARY_SQL),
 }
 
