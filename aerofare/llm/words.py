@@ -85,7 +85,7 @@ class Tile:
         return len(self.offsets) - 1
 
 
-def tiles(texts: pa.Array | pa.ChunkedArray) -> Iterator[Tile]:
+def tiles(texts: pa.Array | pa.ChunkedArray, size: int = TILE_BYTES) -> Iterator[Tile]:
     """Cut a text column into tiles of whole documents; null texts are empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -97,7 +97,7 @@ def tiles(texts: pa.Array | pa.ChunkedArray) -> Iterator[Tile]:
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + TILE_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield Tile(at, data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
         at = to
 
