@@ -3,9 +3,10 @@
 Frequent phrases are mined in Toivonen's way. A sample of the documents proposes phrases.
 One pass over all documents then counts exactly the proposed phrases and their negative
 border: phrases that were not proposed although both phrases one word shorter inside them
-were. If a border phrase proves frequent, longer phrases around it may have gone uncounted,
-and another pass counts the border of what is known by then, until nothing new turns up.
-As every part of a frequent phrase is frequent, none is missed.
+were. If a border phrase proves frequent, longer phrases around it may have gone uncounted.
+An expansion pass then counts the border of what is known by then, and with each phrase that
+it counts also the longer ones around it, so that nothing stays open after it. As every part
+of a frequent phrase is frequent, none is missed.
 
 Which phrases were proposed is told to the tasks by a bit table of fixed size. A phrase that
 is taken for a proposed one by chance is counted in vain; the counts themselves are exact.
@@ -146,24 +147,25 @@ def _counted(batches: Iterator[pa.RecordBatch], known, counted) -> Iterator[pa.R
     """Count the known phrases and their border, less what an earlier pass has counted.
 
     A phrase belongs here if both phrases one word shorter inside it are in the table
-    ``known`` and were not both in the table ``counted``. The first pass, without that one,
-    also counts single words, and all words of a language as the phrase of no word.
+    ``known``. The first pass also counts single words, and all words of a language as the
+    phrase of no word. The expansion pass leaves out what the first one counted with its
+    table ``counted``, but goes on from any phrase that it counts itself.
     """
     known, before = known.value, counted.value if counted else None
     for batch in batches:
         for found, languages in _phrases(batch):
             columns = []
-            shorter = None
             for k, whole, hashes in found.hashes():
                 if k == 1:
                     wanted = whole if before is None else np.zeros(len(whole), bool)
                 else:
-                    inside = known(shorter)
                     wanted = whole & inside[:-1] & inside[1:]
                     if before is not None:
-                        inside = before(shorter)
-                        wanted &= ~(inside[:-1] & inside[1:])
-                shorter, places = hashes, np.flatnonzero(wanted)
+                        wanted &= ~(done[:-1] & done[1:])
+                inside = known(hashes)
+                if before is not None:
+                    inside, done = inside | wanted, before(hashes)
+                places = np.flatnonzero(wanted)
                 if not len(places):
                     continue
                 _, first, counts = np.unique(hashes[places], return_index=True, return_counts=True)
@@ -189,18 +191,19 @@ def frequent_phrases(spark: SparkSession, documents: DataFrame, support: int = S
     sample = texts.filter(F.pmod(F.xxhash64("text", F.lit("phrase sample")), F.lit(sample_of)) == 0) if sample_of > 1 else texts
     proposed = sample.mapInArrow(_sampled, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= expected)
 
-    known, counted, found = BitTable.of(proposed), None, None
-    while True:
+    def count(known: BitTable, counted: BitTable | None = None) -> DataFrame:
         tables = [spark.sparkContext.broadcast(t) if t else None for t in (known, counted)]
         counts = texts.mapInArrow(partial(_counted, known=tables[0], counted=tables[1]), _COUNTED)
         counts = counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
-        new = stored(spark, counts.filter((F.col("n") >= support) | (F.col("words") == 0)), "frequent-phrases")
-        found = new if found is None else found.union(new)
-        hashes = new.filter(F.col("words").between(1, LONGEST - 1)).select("lang", "phrase").mapInArrow(_hashed, "hash long")
-        frequent = BitTable.of(hashes).cells
-        if not (frequent & ~known.cells).any():
-            return found
-        known, counted = BitTable(known.cells | frequent), known
+        return stored(spark, counts.filter((F.col("n") >= support) | (F.col("words") == 0)), "frequent-phrases")
+
+    guessed = BitTable.of(proposed)
+    found = count(guessed)
+    hashes = found.filter(F.col("words").between(1, LONGEST - 1)).select("lang", "phrase").mapInArrow(_hashed, "hash long")
+    frequent = BitTable.of(hashes)
+    if (frequent.cells & ~guessed.cells).any():
+        found = found.union(count(frequent, guessed))
+    return found
 
 
 def _part(first: int | Column, words: int | Column) -> Column:
