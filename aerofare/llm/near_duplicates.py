@@ -7,11 +7,10 @@ A bucket's centre is its smallest document, and a document is first paired with
 centres of its buckets, never with every member. Candidate pairs pass a comparison of
 signatures and then of the full shingle sets.
 
-Buckets that still hold more than one component are then searched exactly. All members
-are compared with one centre. Two members that are both linked to it need nothing more.
-If one of them is not, a link between the two means that they differ from the centre in
-many of the same shingles, so members that share such a difference form a smaller bucket,
-which is searched in the same way with a centre of its own, until no bucket is left.
+Buckets with the same centre form a circle. Where a circle still holds more than one
+component, it is searched exactly, in one pass: all members but those of its largest
+component look up their shingles in an index of the whole circle. The index is cut into
+blocks of bounded size, each held by one task, and a member visits every block.
 """
 
 from __future__ import annotations
@@ -38,13 +37,14 @@ SIGNATURE_SHARE = 0.55
 #: Centres that the first pass compares a document with, of one a band at most. The exact
 #: search comes back to every bucket that the links found so far do not connect.
 FIRST_CENTRES = 14
+#: Characters of text whose shingles one task indexes.
+BLOCK_CHARACTERS = 16_000_000
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _RANDOM.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64)
 _ROWS_AT_ONCE = 1024
 
-_COMPARED = "doc_id long, centre long, linked boolean, differences array<long>, to_unlinked int, to_linked int"
 _DESCRIBED = "doc_id long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"
 
 
@@ -103,7 +103,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not sizes:
             continue
         least = np.array(least, np.uint64)
-        digests = (least >> np.uint64(56)).astype(np.uint8)
+        digests = (mix(least) >> np.uint64(56)).astype(np.uint8)
         keys = pa.ListArray.from_arrays(np.arange(0, (len(sizes) + 1) * BANDS, BANDS, dtype=np.int32), _band_keys(least).ravel())
         yield pa.record_batch(
             [batch.column(0), pa.array(sizes, pa.int64()), np.array(sums, np.uint64).view(np.int64), np.array(folds, np.uint64).view(np.int64), pa.array([d.tobytes() for d in digests], pa.binary()), keys],
@@ -129,56 +129,44 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def needed_differences(own: int, centre: int, differences: int) -> tuple[bool, int, int]:
-    """Whether a set is linked to a centre, and how many of its differences must be looked up.
+class Index:
+    """Which members of a block hold a shingle."""
 
-    With D for a set's differences from the centre, sets x and y are linked if
-    ``|x ^ y| <= q (|x| + |y|)``, where q follows from the similarity limit. So they share
-    at least ``(|Dx| + |Dy| - q (|x| + |y|)) / 2`` differences. If x or y is not linked to the
-    centre, this gives each side a least number that depends on its own sizes only. With all
-    differences in one order, the first shared one has ``least - 1`` others after it on either
-    side. The first count serves partners not linked to the centre, the second linked ones;
-    it is 0 for a linked set, as two linked sets are connected already.
-    """
-    above, below = 100 - SIMILARITY_PERCENT, 100 + SIMILARITY_PERCENT
-    excess = below * differences - above * (own + centre)
-    to_unlinked = max(differences - (below * differences + above * (centre - own)) // (2 * below), 0)
-    if excess <= 0:
-        return True, min(to_unlinked, differences), 0
-    return False, min(to_unlinked, differences), max(differences + 1 - -(-excess // (above + below)), 0)
-
-
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare documents with a centre; give the differences where a bucket has other members."""
-    for batch in batches:
-        rows = []
-        for crowded, own, centre in zip(batch.column(2).to_pylist(), shingle_sets(batch.column(3)), shingle_sets(batch.column(4)), strict=True):
-            differences = np.setxor1d(own, centre, assume_unique=True)
-            rows.append((*needed_differences(len(own), len(centre), len(differences)), differences.view(np.int64) if crowded else []))
-        linked, to_unlinked, to_linked, differences = zip(*rows) if rows else ((),) * 4
-        yield pa.record_batch(
-            [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(differences, pa.list_(pa.int64())), pa.array(to_unlinked, pa.int32()), pa.array(to_linked, pa.int32())],
-            ["doc_id", "centre", "linked", "differences", "to_unlinked", "to_linked"],
-        )
+    def __init__(self, members: list[tuple[int, int, np.ndarray]]):
+        self.documents, self.components = (np.array([m[k] for m in members], np.int64) for k in (0, 1))
+        self.sizes = np.array([len(m[2]) for m in members], np.int64)
+        shingles = np.concatenate([m[2] for m in members])
+        order = np.argsort(shingles, kind="stable")
+        self.shingles, self.owners = shingles[order], np.repeat(np.arange(len(members)), self.sizes)[order]
 
+    def linked(self, component: int, own: np.ndarray) -> np.ndarray:
+        """One linked member of each other component."""
+        first, last = (np.searchsorted(self.shingles, own, side) for side in ("left", "right"))
+        count = last - first
+        at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        common = np.bincount(self.owners[at], minlength=len(self.sizes))
+        near = 100 * common >= SIMILARITY_PERCENT * (self.sizes + len(own) - common)
+        found = np.flatnonzero(near & (common > 0) & (self.components != component))
+        return self.documents[found[np.unique(self.components[found], return_index=True)[1]]]
 
-def _smaller_buckets(compared: DataFrame) -> DataFrame:
-    """(bucket, doc_id, ready): documents that share one of their rarest differences from a centre.
 
-    A bucket is of use only if it is ``ready`` for some document: the others in it look for
-    documents linked to the centre.
-    """
-    compared = compared.filter(F.size("differences") > 0).withColumn("version", F.xxhash64("differences"))
-    key = ["doc_id", "centre", "version"]
-    each = compared.select(*key, F.explode("differences").alias("shingle"))
-    common = each.groupBy("centre", "shingle").agg(F.count("*").alias("times")).filter("times > 1")
-    shared = each.join(common, ["centre", "shingle"]).groupBy(key).agg(F.array_sort(F.collect_set(F.struct("times", "shingle"))).alias("shared"))
-    # What no other document shares comes first in the order and needs no bucket.
-    alone = F.size("differences") - F.size("shared")
-    placed = compared.join(shared, key).select("doc_id", "centre", "linked", *(F.slice("shared.shingle", F.lit(1), F.greatest(F.col(c) - alone, F.lit(0))).alias(c) for c in ("to_unlinked", "to_linked")))
-    ready = placed.select("doc_id", "centre", F.col("linked").alias("beside"), F.explode("to_unlinked").alias("shingle"), F.lit(True).alias("ready"))
-    waiting = placed.select("doc_id", "centre", F.lit(True).alias("beside"), F.explode("to_linked").alias("shingle"), F.lit(False).alias("ready"))
-    return ready.union(waiting).select(F.xxhash64("centre", "shingle", "beside").alias("bucket"), "doc_id", "ready").distinct()
+def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of the rows that ask to the members of their block, which come before them."""
+    current, members, index = None, [], None
+    for batch in batches:
+        circles, blocks, asks, documents, components = (batch.column(k).to_pylist() for k in range(5))
+        a, b = [], []
+        for block, asking, document, component, own in zip(zip(circles, blocks), asks, documents, components, shingle_sets(batch.column(5)), strict=True):
+            if block != current:
+                current, members, index = block, [], None
+            if not asking:
+                members.append((document, component, own))
+            elif members:
+                index = index or Index(members)
+                found = index.linked(component, own)
+                a.extend([document] * len(found))
+                b.extend(found.tolist())
+        yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -193,37 +181,26 @@ def _confirmed(pairs: DataFrame, described: DataFrame, texts: DataFrame) -> Data
     return _with_both(alike, texts, "text").mapInArrow(_linked, "a long, b long")
 
 
-def _links_past_centres(spark: SparkSession, buckets: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links that connect the components within each bucket (bucket, doc_id), none left out.
+def _links_past_centres(spark: SparkSession, circles: DataFrame, groups: DataFrame, texts: DataFrame, characters: int) -> DataFrame:
+    """Links that connect the components within each circle (centre, doc_id), none left out."""
+    placed = circles.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    parts = placed.groupBy("centre", "component").agg(F.count("*").alias("members"))
+    mixed = parts.groupBy("centre").agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.count("*").alias("parts"), F.sum("members").alias("members"))
+    # A document was compared with the centre before, so two documents need nothing more.
+    mixed = mixed.filter("parts > 1 and members > 2").select("centre", "largest")
+    rows = placed.join(mixed, "centre").join(texts.withColumn("characters", F.length("text")), "doc_id")
+    rows = stored(spark, rows.select("centre", "largest", "doc_id", "component", "characters", "text"), "mixed-circles")
 
-    Centres are chosen by one fixed rank. A smaller bucket has only documents that rank
-    below the centre it comes from, so the search ends.
-    """
-    def mixed(rows: DataFrame) -> DataFrame:
-        centre = F.max_by("doc_id", F.struct("rank", "doc_id")).alias("centre")
-        found = rows.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.bool_or("ready").alias("ready"), F.count("*").alias("size"), centre)
-        return found.filter("least < most and ready").select("bucket", "size", "centre")
-
-    placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    placed = placed.withColumn("ready", F.lit(True))
-    rows = stored(spark, placed.join(mixed(placed.withColumn("rank", F.lit(0))).select("bucket"), "bucket", "left_semi"), "mixed-buckets")
-    members = stored(spark, rows.groupBy("doc_id", "component").agg(F.count("*").alias("rank")), "mixed-members")
-    rows, links = rows.drop("component"), members.select("doc_id", F.col("doc_id").alias("centre")).limit(0)
-    while True:
-        rows = rows.join(members, "doc_id")
-        near = rows.select("bucket", "doc_id").join(mixed(rows), "bucket").filter("doc_id <> centre")
-        near = stored(spark, near.groupBy("doc_id", "centre").agg(F.max(F.col("size") > 2).alias("crowded")), "near-centres")
-        if near.isEmpty():
-            return links
-        for end in ("doc_id", "centre"):
-            near = near.join(texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"{end}_text")), end)
-        compared = near.select("doc_id", "centre", "crowded", "doc_id_text", "centre_text").mapInArrow(_compared, _COMPARED)
-        compared = stored(spark, compared, "compared")
-        links = links.union(compared.filter("linked").select("doc_id", "centre"))
-        rows = _smaller_buckets(compared)
-
-
-def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    blocks = rows.groupBy("centre").agg(F.ceil(F.sum("characters") / characters).cast("int").alias("blocks"))
+    rows = rows.join(blocks, "centre")
+    columns = ("doc_id", "component", "text")
+    held = rows.select("centre", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"), F.lit(False).alias("asks"), *columns)
+    asking = rows.filter("component <> largest").select("centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"), *columns)
+    dealt = held.union(asking).repartition("centre", "block").sortWithinPartitions("centre", "block", "asks")
+    return dealt.mapInArrow(_searched, "a long, b long")
+
+
+def near_duplicate_groups(spark: SparkSession, documents: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
     ``documents`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
@@ -244,13 +221,16 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFram
 
     members = filled.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).filter("centre < last")
-    buckets = stored(spark, members.join(crowded.select("band", "centre"), "band"), "buckets")
+    circles = stored(spark, members.join(crowded.select("band", "centre"), "band").select("centre", "doc_id").distinct(), "circles")
 
-    centres = F.slice(F.array_sort(F.collect_set("centre")), 1, FIRST_CENTRES)
-    pairs = buckets.groupBy(F.col("doc_id").alias("a")).agg(centres.alias("centres")).select("a", F.explode("centres").alias("b")).filter("a <> b")
+    # Circles of two have no other chance to be compared, so they come first.
+    sizes = circles.groupBy("centre").agg((F.count("*") > 2).alias("wide"))
+    first = F.array_sort(F.collect_set(F.struct("wide", "centre")))
+    centres = F.filter(first, lambda c, k: ~c["wide"] | (k < FIRST_CENTRES))["centre"]
+    pairs = circles.filter("doc_id <> centre").join(sizes, "centre").groupBy(F.col("doc_id").alias("a")).agg(centres.alias("centres")).select("a", F.explode("centres").alias("b"))
     links = links.union(stored(spark, _confirmed(pairs, described, texts), "confirmed"))
     groups = connected_components(spark, links)
-    found = _links_past_centres(spark, buckets.select(F.col("band").alias("bucket"), "doc_id"), groups, texts)
+    found = stored(spark, _links_past_centres(spark, circles, groups, texts, block_characters), "found-in-circles")
     if not found.isEmpty():
         groups = connected_components(spark, groups.toDF("first_id", "doc_id").union(found))
 

@@ -47,7 +47,8 @@ def shingles(text: str | None) -> set[tuple[str, ...]]:
     return {tuple(own[k : k + 5]) for k in range(max(len(own) - 4, 1))} if own else set()
 
 
-def test_groups_follow_all_links(spark):
+@pytest.mark.parametrize("block_characters", [16_000_000, 2_000])
+def test_groups_follow_all_links(spark, block_characters):
     rows = texts()
     sets = [shingles(t) for t in rows]
     group = list(range(len(rows)))
@@ -57,12 +58,13 @@ def test_groups_follow_all_links(spark):
             if common and 100 * common >= 75 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = [new if g == old else g for g in group]
-    found = {r.doc_id: r for r in near_duplicate_groups(spark, table(spark, rows)).collect()}
+    found = {r.doc_id: r for r in near_duplicate_groups(spark, table(spark, rows), block_characters).collect()}
     assert {k: r.component_id for k, r in found.items()} == dict(enumerate(group))
     assert all(r.n_shingles == len(sets[k]) and r.kept == (k == r.component_id) for k, r in found.items())
 
 
-def test_one_member_links_a_text_to_a_large_group(spark):
+@pytest.mark.parametrize("block_characters", [16_000_000, 100_000])
+def test_one_member_links_a_text_to_a_large_group(spark, block_characters):
     draw = random.Random(11)
     edited = lambda own, places: ["".join(draw.choices("abcdefgh", k=9)) if k in places else w for k, w in enumerate(own)]
     base = edited([""] * 1004, range(1004))
@@ -73,7 +75,7 @@ def test_one_member_links_a_text_to_a_large_group(spark):
     sets = [shingles(t) for t in rows]
     near = {a: [b for b in range(len(rows)) if b != a and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])] for a in linked_by}
     assert near == {a: [of] for a, of in linked_by.items()}
-    assert {r.component_id for r in near_duplicate_groups(spark, table(spark, rows)).collect()} == {0}
+    assert {r.component_id for r in near_duplicate_groups(spark, table(spark, rows), block_characters).collect()} == {0}
 
 
 def test_groups_of_odd_tables(spark):
