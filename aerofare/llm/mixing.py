@@ -106,7 +106,9 @@ def mix_sources(spark: SparkSession, rows: DataFrame, max_passes: float | None =
     placed = running_total(copies, ["_source", "pass"], "_order", "tokens", "_before")
     progress = (F.col("pass") + F.col("_before") / F.col("_size")) / F.col("_passes")
     block = F.floor(progress * F.lit(mixture.budget / block_tokens)).cast("long").alias("block")
-    return placed.filter(progress < 1 - 1e-9).select(*rows.columns, "pass", block)
+    used = progress < 1 - 1e-9
+    # Rounding must not cost the largest source a document of its only reading.
+    return placed.filter(used if budget else used | (F.col("pass") == 0)).select(*rows.columns, "pass", block)
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
