@@ -9,6 +9,7 @@ of one stage only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerofare.llm.decontamination import benchmark_leaks
 from aerofare.llm.mixing import mix_sources, token_count
@@ -18,6 +19,8 @@ from aerofare.llm.sharding import SHARDS, assign_shards
 from aerofare.sources.tables import read_table
 from aerofare.workspace import stored
 
+ROW = "_row"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality model, learned from ``labels``, rejects."""
@@ -25,16 +28,34 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return score_quality(docs, weights).filter("predicted = 1").select(docs.columns)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, so that rows with equal or missing ids stay apart."""
+    return stored(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The texts under their row keys, as the operators on documents take them."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose keys are not in ``dropped``, without their key."""
+    return docs.join(dropped.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").drop(ROW)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest id."""
-    dropped = near_duplicate_groups(spark, docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates, exact copies included, keep one row.
+
+    Texts without words are no duplicates of each other and stay.
+    """
+    keyed = with_row_keys(spark, docs)
+    return without(keyed, near_duplicate_groups(spark, by_row(keyed)).filter("not kept"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold a passage of ``benchmark``."""
-    leaks = benchmark_leaks(spark, docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop the rows that hold a passage of ``benchmark``."""
+    keyed = with_row_keys(spark, docs)
+    return without(keyed, benchmark_leaks(spark, by_row(keyed), read_table(spark, folder, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
