@@ -88,19 +88,19 @@ def text_measures(documents: DataFrame) -> DataFrame:
 
 
 def common_lines(documents: DataFrame, host: str) -> DataFrame:
-    """(doc_id, common, common_size): each document's boilerplate lines and their characters.
+    """(doc_id, common): each document's boilerplate lines.
 
     Copies count once: a document is told apart by the hash of its whole set of lines.
     """
-    lines = _given(_full_lines(F.col("text")), lambda own: F.transform(own, lambda x: F.struct(_line_key(x).alias("line"), F.length(x).alias("size"))))
+    lines = _given(_full_lines(F.col("text")), lambda own: F.transform(own, _line_key))
     rows = documents.select("doc_id", F.coalesce(host, F.lit("")).alias("host"), lines.alias("lines")).filter(F.size("lines") > 0)
-    rows = rows.withColumn("content", F.xxhash64(F.array_sort(F.array_distinct("lines.line"))))
+    rows = rows.withColumn("content", F.xxhash64(F.array_sort(F.array_distinct("lines"))))
     rows = stored(documents.sparkSession, rows, "document-lines")
-    placed = rows.select("doc_id", "host", "content", F.inline("lines"))
+    placed = rows.select("doc_id", "host", "content", F.explode("lines").alias("line"))
     counts = placed.groupBy("host", "line").agg(F.count_distinct("content").alias("documents")).filter(F.col("documents") > MOST_DOCUMENTS)
     hosts = rows.groupBy("host").agg(F.count_distinct("content").alias("all"))
     common = counts.join(hosts, "host").filter(F.col("documents") * 100 > F.col("all") * MOST_PERCENT).select("host", "line")
-    return placed.join(common, ["host", "line"]).groupBy("doc_id").agg(F.collect_set("line").alias("common"), F.sum("size").alias("common_size"))
+    return placed.join(common, ["host", "line"]).groupBy("doc_id").agg(F.collect_set("line").alias("common"))
 
 
 def apply_line_rules(documents: DataFrame, host: str = "source") -> DataFrame:
@@ -119,10 +119,11 @@ def apply_line_rules(documents: DataFrame, host: str = "source") -> DataFrame:
     joined = measured.join(common_lines(documents, host), "doc_id", "left")
     cleaned = F.when(F.col("common").isNull(), F.col("text")).otherwise(
         F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("common", _line_key(x))), "\n"))
-    left = 1 - F.coalesce("common_size", F.lit(0)) / F.coalesce("_size", F.lit(1))
+    signs = [F.length(F.translate(c, "\n", "")) for c in ("text", "cleaned")]
+    left = F.when(F.col("common").isNull(), 1.0).otherwise(1 - (signs[0] - signs[1]) / F.col("_size"))
     return joined.withColumn("cleaned", cleaned).withColumn("left_share", left).withColumn(
         "kept", ~F.col("base_failed") & (F.col("left_share") * 100 >= LEAST_LEFT_PERCENT)
-    ).drop("common", "common_size", "_size")
+    ).drop("common", "_size")
 
 
 def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:
