@@ -25,13 +25,23 @@ FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Го
 _EDGE, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _NAME = r"\p{Lu}[\p{L}'’-]+"
-EMAIL = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+#: Starts where no such sign stands before it, so that a long unbroken text is read once.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 SECRET = _EDGE + r"[0-9a-fA-F]{32,64}" + _END
 ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 CARD = r"(?<!\d)(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?!\d)"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+#: Ten digits without a country code.
+LOCAL_PHONE = r"(?<![\p{L}\p{N}+])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
 PERSON = _EDGE + rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? {_NAME}(?: {_NAME})?"
-ENTITY = "|".join((EMAIL, SECRET, ADDRESS, CARD, PHONE, PERSON))
+#: Parts that stay: the title before a name, and long numbers without the check digit of a card.
+KEPT = ("title", "number")
+ENTITY = "|".join((EMAIL, SECRET, ADDRESS, CARD, PHONE, LOCAL_PHONE, PERSON))
+
+
+def _checked(digits: Column) -> Column:
+    """Whether the last digit is the check digit of a card number."""
+    return F.call_function("luhn_check", digits)
 
 
 def _whole(value: Column, pattern: str) -> Column:
@@ -44,7 +54,7 @@ def _parts(value: Column) -> Column:
     gender = F.when(F.rtrim(names[0], F.lit(".")).isin(*FEMALE_TITLES), "female").otherwise("male")
     last = F.size(names) - 1
     words = F.transform(names, lambda word, k: F.struct(F.when(k == 0, "title").when(k == last, "surname").otherwise(gender).alias("kind"), word.alias("spelling")))
-    kind = F.when(value.contains("@"), "email").when(_whole(value, ADDRESS), "address").when(value.startswith("+"), "phone").when(_whole(value, CARD), "card")
+    kind = F.when(value.contains("@"), "email").when(_whole(value, ADDRESS), "address").when(value.startswith("+") | _whole(value, LOCAL_PHONE), "phone").when(_whole(value, CARD), F.when(_checked(F.regexp_replace(value, r"\D", "")), "card").otherwise("number"))
     return F.when(value.rlike(r"^\p{L}+\.? \p{Lu}"), words).otherwise(F.array(F.struct(F.coalesce(kind, F.lit("secret")).alias("kind"), value.alias("spelling"))))
 
 
@@ -60,6 +70,8 @@ def _draw(kind: Column, canonical: Column, attempt: Column, key: str) -> Column:
 
     own = digest(kind, canonical)
     digits = F.translate(own, "abcdef", "012345")
+    card = F.substring(digits, F.lit(1), F.length(canonical) - 1)
+    checked = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda last: F.concat(card, last.cast("string"))), _checked)[0]
     octets = F.concat_ws(".", *[F.conv(F.substring(own, k, 2), 16, 10) for k in (1, 3, 5, 7)])
 
     def letters(value: Column, consonants: str, vowels: str, at: int) -> Column:
@@ -76,7 +88,7 @@ def _draw(kind: Column, canonical: Column, attempt: Column, key: str) -> Column:
     email = F.concat(letters(own, *latin, 1), F.lit("."), F.substring(digits, 20, 4), F.lit("@"), letters(domain, *latin, 1), F.lit(".example."), F.substring_index(canonical, ".", -1))
     return (
         F.when(kind == "email", email).when(kind == "address", octets)
-        .when(kind.isin("phone", "card"), F.substring(digits, F.lit(1), F.length(canonical)))
+        .when(kind == "card", checked).when(kind == "phone", F.substring(digits, F.lit(1), F.length(canonical)))
         .when(kind == "secret", F.left(F.concat(own, own), F.length(canonical)))
         .when(canonical.rlike(r"\p{IsCyrillic}"), name(*cyrillic)).otherwise(name(*latin))
     )
@@ -92,7 +104,7 @@ def _spelled(kind: Column, spelling: Column, surrogate: Column) -> Column:
     ).text
     capitals = (F.upper(spelling) == spelling) & (F.lower(spelling) != spelling)
     cased = F.when(capitals, F.upper(surrogate)).when(kind.isin("surname", "male", "female"), F.initcap(surrogate)).otherwise(surrogate)
-    return F.when(kind == "title", spelling).when(kind.isin("phone", "card"), poured).otherwise(cased)
+    return F.when(kind.isin(*KEPT), spelling).when(kind.isin("phone", "card"), poured).otherwise(cased)
 
 
 def distinct_surrogates(spark: SparkSession, entities: DataFrame, key: str) -> DataFrame:
@@ -109,26 +121,33 @@ def distinct_surrogates(spark: SparkSession, entities: DataFrame, key: str) -> D
         drawn = judged.select("kind", "canonical", (F.col("attempt") + again.cast("int")).alias("attempt"))
 
 
+def _renamed(text: Column, names: Column) -> Column:
+    """``text`` with each name (old, new) replaced where it stands as a word."""
+    return F.aggregate(names, text, lambda done, name: F.regexp_replace(done, F.concat(F.lit(_EDGE), name.old, F.lit(_END)), name.new))
+
+
 def replace_personal_data(spark: SparkSession, documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with surrogates in ``text``, and ``n_replaced``, the entities replaced.
 
-    Finds e-mail addresses, phone and card numbers, IP addresses, hexadecimal secrets and
-    names after a title. Needs ``doc_id`` and ``text``; other columns stay as they are, but
-    for one named ``n_replaced``. Null and empty texts stay as they are, and so do texts
+    Finds e-mail addresses, phone numbers, card numbers with a valid check digit, IP addresses, hexadecimal secrets and
+    names after a title. A name found so is replaced wherever else the same text mentions
+    it; ``n_replaced`` does not count those mentions. Needs ``doc_id`` and ``text``; other
+    columns stay as they are, but for one named ``n_replaced``. Null and empty texts stay as they are, and so do texts
     without entities. Rows may repeat ids or be equal; an empty table stays empty.
     """
     documents = documents.drop("n_replaced")
     rows = documents.select(F.xxhash64("doc_id", "text").alias("_row"), F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("at", "value"))
     parts = rows.distinct().select("_row", "at", F.posexplode(_parts(F.col("value"))).alias("part", "entity"))
     found = stored(spark, parts.select("_row", "at", "part", "entity.*").withColumn("canonical", _canonical(F.col("kind"), F.col("spelling"))), "entities")
-    known = distinct_surrogates(spark, found.filter("kind <> 'title'").select("kind", "canonical").distinct(), key)
-    spelled = found.join(known, ["kind", "canonical"], "left").select("_row", "at", F.struct("part", _spelled(F.col("kind"), F.col("spelling"), F.col("surrogate")).alias("text")).alias("new"))
-    whole = spelled.groupBy("_row", "at").agg(F.array_join(F.array_sort(F.collect_list("new")).text, " ").alias("new"))
-    lists = whole.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).new.alias("_new"))
+    known = distinct_surrogates(spark, found.filter(~F.col("kind").isin(*KEPT)).select("kind", "canonical").distinct(), key)
+    spelled = found.join(known, ["kind", "canonical"], "left").select("_row", "at", "kind", "spelling", F.struct("part", _spelled(F.col("kind"), F.col("spelling"), F.col("surrogate")).alias("text")).alias("new"))
+    name = F.when(F.col("kind").isin("surname", "male", "female"), F.struct(F.col("spelling").alias("old"), F.col("new.text").alias("new")))
+    whole = spelled.groupBy("_row", "at").agg(F.array_join(F.array_sort(F.collect_list("new")).text, " ").alias("new"), F.collect_list(name).alias("names"), F.bool_or(F.col("kind") != "number").alias("replaced"))
+    lists = whole.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).new.alias("_new"), F.array_distinct(F.flatten(F.collect_list("names"))).alias("_names"), F.count_if("replaced").cast("int").alias("_count"))
     between = F.split("text", ENTITY, -1)
-    text = F.when(F.col("_new").isNull(), F.col("text")).otherwise(F.array_join(F.transform(F.arrays_zip(between.alias("old"), F.col("_new").alias("new")), lambda x: F.concat(x.old, F.coalesce(x.new, F.lit("")))), ""))
+    text = F.when(F.col("_new").isNull(), F.col("text")).otherwise(F.array_join(F.transform(F.arrays_zip(between.alias("old"), F.col("_new").alias("new")), lambda x: F.concat(_renamed(x.old, F.col("_names")), F.coalesce(x.new, F.lit("")))), ""))
     joined = documents.withColumn("_row", F.xxhash64("doc_id", "text")).join(lists, "_row", "left")
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in documents.columns], F.coalesce(F.size("_new"), F.lit(0)).alias("n_replaced"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in documents.columns], F.coalesce("_count", F.lit(0)).alias("n_replaced"))
 
 
 def document_surrogates(spark: SparkSession, folder: str) -> DataFrame:

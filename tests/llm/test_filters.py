@@ -99,7 +99,7 @@ def test_surrogates_are_consistent_and_distinct(spark):
     # All names, numbers and addresses are made up for the test.
     rows = [
         "Mr. John Smith and Mrs. Smith, call +1 (407) 555-7710", "or +1 407 555-7710, ask for Frau SMITH",
-        "Господин Иванов pays with 1234-5678-1234-5678 or 1234567812345678", None, "", "nothing here 12.5",
+        "Господин Иванов pays with 1234-5678-1234-5670 or 1234567812345670", None, "", "nothing here 12.5",
         "mail a.b@mail1.example.com, c@mail1.example.com from 10.0.0.7 and 10.0.0.71",
     ]
     documents = spark.createDataFrame([(k, t, "x") for k, t in enumerate(rows)], "doc_id long, text string, value string")
@@ -110,13 +110,35 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert new[1] == f"or +1 {surname[3]} {surname[4]}-{surname[5]}, ask for Frau {surname[1].upper()}"
     assert re.match(r"Господин [А-Я][а-я]+ pays", new[2]) and "Иванов" not in new[2]
     card = re.search(r"(\d{4})-(\d{4})-(\d{4})-(\d{4}) or (\d{16})", new[2])
-    assert "".join(card.groups()[:4]) == card[5] != "1234567812345678"
+    assert "".join(card.groups()[:4]) == card[5] != "1234567812345670"
     mails = re.findall(r"\S+@([\w.]+)", new[6])
     addresses = re.findall(r"\d+\.\d+\.\d+\.\d+", new[6])
     assert mails[0] == mails[1] and len(set(addresses)) == 2 and not {"10.0.0.7", "10.0.0.71"} & set(addresses)
     assert new != {r.doc_id: r.text for r in replace_personal_data(spark, documents, "other key").collect()}
 
 
+def test_later_mentions_and_local_numbers_go_too(spark):
+    # The person and the number are made up for the test.
+    rows = [
+        (1, "Mr. John Smith left. Smith came back; John Smith paid. Smithson did not. Call (407) 555-7710."),
+        (2, "Smith alone, +1 407 555-7710 or 407-555-7710"), (3, "x" * 1_000_000), (4, "a." * 200_000 + "@"),
+        (5, "at 1700000000000 and 1234-5678-1234-5678"),
+    ]
+    new = {r.doc_id: r.text for r in replace_personal_data(spark, spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    found = re.match(r"Mr\. (\w+) (\w+) left\. (\w+) came back; (\w+) (\w+) paid\. Smithson did not\. Call \((\d{3})\) (\d{3})-(\d{4})\.$", new[1])
+    assert found[1] == found[4] != "John" and found[2] == found[3] == found[5] != "Smith" and found[6] + found[7] + found[8] != "4075557710"
+    assert new[2] == f"Smith alone, +1 {found[6]} {found[7]}-{found[8]} or {found[6]}-{found[7]}-{found[8]}"
+    assert [new[k] for k in (3, 4, 5)] == [text for k, text in rows if k > 2]
+
+
+def test_repeated_rows_keep_their_share_of_own_lines(spark):
+    menu = "Home | Search | Contact us today"
+    rows = [(k, f"{menu}\nthis page number {chr(97 + k)} says something of its own in many plain words", "h") for k in range(26)]
+    judged = apply_line_rules(spark.createDataFrame(rows + rows[:1] * 3, "doc_id long, text string, source string")).collect()
+    assert {r.left_share for r in judged if r.doc_id == 0} == {next(r.left_share for r in judged if r.doc_id == 1)}
+    assert all(menu not in r.cleaned and 0 < r.left_share < 1 for r in judged)
+
+
 def test_page_verdicts(spark):
     link = '<a href="{}">x</a>'.format
     pages = [
