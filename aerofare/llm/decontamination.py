@@ -76,13 +76,19 @@ class Passages:
                 places.append(np.arange(len(own)))
         hashes = np.concatenate(hashes)
         order = np.argsort(hashes, kind="stable")
-        self.hashes, self.owners, self.places = hashes[order], np.concatenate(owners)[order], np.concatenate(places)[order]
+        hashes, owners, places = hashes[order], np.concatenate(owners)[order], np.concatenate(places)[order]
+        # A seed that an item repeats at neighbouring places stands here once, with its first and last place.
+        begins = np.ones(len(hashes), bool)
+        begins[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1]) | (places[1:] != places[:-1] + 1)
+        first = np.flatnonzero(begins)
+        self.hashes, self.owners, self.places = hashes[first], owners[first], places[first]
+        self.last_places = places[np.append(first[1:], len(hashes))[: len(first)] - 1]
         self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self.sieve[self.hashes >> np.uint64(64 - _SIEVE_BITS)] = True
 
     def hits(self, codes: np.ndarray, documents: np.ndarray) -> np.ndarray:
         """Distinct (document, item, word position where the item would begin) of all seed hits."""
-        found = [np.zeros((0, 3), np.int64)]
+        found = [np.zeros((0, 4), np.int64)]
         for mask in self.masks:
             own = seeds(codes, mask)
             at = np.flatnonzero(self.sieve[own >> np.uint64(64 - _SIEVE_BITS)])
@@ -90,9 +96,19 @@ class Passages:
             count = high - low
             entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
             at = np.repeat(at, count)
-            found.append(np.stack([documents[at], self.owners[entry], at - self.places[entry]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
-
+            found.append(np.stack([documents[at], self.owners[entry], at - self.last_places[entry], at - self.places[entry]], axis=1))
+        spans = np.concatenate(found)
+        if not len(spans):
+            return spans[:, :3]
+        # Each hit gives a span of places; the spans of a document and item are merged before they are listed.
+        documents, items, first, last = spans[np.lexsort(spans[:, 2::-1].T)].T
+        group = np.cumsum(np.concatenate(([0], (documents[1:] != documents[:-1]) | (items[1:] != items[:-1]))))
+        shift = group * (len(codes) + self.sizes.max() + 2)
+        done = np.concatenate(([np.iinfo(np.int64).min], np.maximum.accumulate(last + shift)[:-1]))
+        first = np.maximum(first, done + 1 - shift)
+        count = np.maximum(last - first + 1, 0)
+        starts = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        return np.stack([np.repeat(documents, count), np.repeat(items, count), starts], axis=1)
 
     def overlaps(self, codes: np.ndarray, offsets: np.ndarray, hits: np.ndarray) -> np.ndarray:
         """Words in place for each hit's item laid at its start, or 0 if no stretch holds enough of them."""

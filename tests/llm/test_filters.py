@@ -8,11 +8,15 @@ import re
 from collections import Counter
 from itertools import combinations
 
-from aerofare.llm.decontamination import benchmark_leaks, masks
+import numpy as np
+import pyarrow as pa
+
+from aerofare.llm.decontamination import Passages, benchmark_leaks, masks, seeds
 from aerofare.llm.host_trust import judge_pages, spread
 from aerofare.llm.line_rules import apply_line_rules
 from aerofare.llm.quality_model import document_quality, learn_quality, score_quality
 from aerofare.llm.surrogates import replace_personal_data
+from aerofare.llm.words import tiles, words
 
 
 def test_held_out_quality(spark, mid_dir):
@@ -117,6 +121,23 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert new != {r.doc_id: r.text for r in replace_personal_data(spark, documents, "other key").collect()}
 
 
+def test_repeated_words_are_laid_at_each_place_once():
+    draw = random.Random(8)
+    items = [(k, " ".join(draw.choices(["no", "no", "no", "yes"], k=30))) for k in range(5)] + [(9, "no " * 400)]
+    passages = Passages(items)
+    text = words(next(tiles(pa.array([" ".join(draw.choices(["no", "no", "yes"], k=300)), "no " * 50]))), lower=True)
+    expected = {
+        (document, owner, at - place)
+        for owner, (_, item) in enumerate(items) for mask in masks(len(item.split()))
+        for place, seed in enumerate(seeds(words(next(tiles(pa.array([item])))).codes, mask))
+        for at in np.flatnonzero(seeds(text.codes, mask) == seed).tolist() for document in [text.documents()[at]]
+    }
+    found = passages.hits(text.codes, text.documents())
+    assert len(found) == len(expected) and set(map(tuple, found.tolist())) == expected
+    long = words(next(tiles(pa.array(["no " * 250_000]))))
+    assert len(passages.hits(long.codes, long.documents())) > 250_000
+
+
 def test_later_mentions_and_local_numbers_go_too(spark):
     # The person and the number are made up for the test.
     rows = [
