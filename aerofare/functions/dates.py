@@ -76,7 +76,11 @@ def with_parsed_dates(df):
     return df.withColumns({day: lenient_date(text) for day, text in PARSED_DATES.items()})
 
 
+def utc_date(ts: str) -> Column:
+    """The UTC day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def utc_month(ts: str) -> Column:
     """The UTC month of a timestamp as ``yyyy-MM``, whatever the session time zone."""
-    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
-    return F.date_format(day, "yyyy-MM")
+    return F.date_format(utc_date(ts), "yyyy-MM")

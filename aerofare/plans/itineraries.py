@@ -1,4 +1,4 @@
-"""Itinerary tables beside the model table: flight segments, price history, prices known at search time."""
+"""Itinerary tables beside the model table: segments, repaired trip facts, price history, prices known at search time."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerofare import workspace
 from aerofare.concurrent import run_together
 from aerofare.operators.history import fare_events, fare_spells, known_at_search
+from aerofare.operators.repair import repaired_itineraries
 from aerofare.operators.segments import latest_itineraries, unfold_segments, uneven_itineraries
 from aerofare.sources.tables import fare_updates
 from aerofare.sources.tables import itineraries as read_itineraries
@@ -40,6 +41,11 @@ def fare_known_at_search(spark: SparkSession, folder: str) -> DataFrame:
     return known_at_search(read_itineraries(spark, folder), fare_updates(spark, folder))
 
 
+def itinerary_repair_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip facts of every itinerary row, recovered from its segments and written as a table."""
+    return workspace.stored(spark, repaired_itineraries(read_itineraries(spark, folder)), "repaired-itineraries")
+
+
 # Reference SQL (DuckDB). Views: itineraries, fare_updates.
 FLIGHT_SEGMENTS_SQL = """
 WITH latest AS (
@@ -102,3 +108,45 @@ SELECT s.legID, s.capturedAt, m.updateId, m.op, m.capturedAt AS knownAt, m.total
 FROM searches s LEFT JOIN messages m ON m.legID = s.legID AND m.receivedAt <= s.capturedAt
 QUALIFY row_number() OVER (PARTITION BY s.legID, s.capturedAt ORDER BY m.capturedAt DESC, m.updateId DESC) = 1
 """
+
+REPAIRED_ITINERARIES_SQL = r"""
+WITH rows AS (
+  SELECT * FROM itineraries QUALIFY row_number() OVER (PARTITION BY legID, capturedAt ORDER BY legID) = 1
+), cut AS (
+  SELECT *, substr(segmentsDepartureTimeRaw, 1, 10) AS first_text, substr(string_split(segmentsArrivalTimeRaw, '||')[-1], 1, 10) AS last_text,
+    string_split(segmentsDepartureTimeEpochSeconds, '||')[1] AS departure, string_split(segmentsArrivalTimeEpochSeconds, '||')[-1] AS arrival,
+    string_split(segmentsDistance, '||') AS miles
+  FROM rows
+), found AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(first_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(first_text, '%Y-%m-%d') AS DATE) END AS first_day,
+    CASE WHEN regexp_full_match(last_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(last_text, '%Y-%m-%d') AS DATE) END AS last_day,
+    CASE WHEN regexp_full_match(departure, '[0-9]{1,10}') AND regexp_full_match(arrival, '[0-9]{1,10}')
+      THEN (CAST(arrival AS BIGINT) - CAST(departure AS BIGINT)) / 60.0 END AS minutes,
+    CASE WHEN segmentsDepartureAirportCode <> '' THEN len(string_split(segmentsDepartureAirportCode, '||')) = 1 END AS direct,
+    CASE WHEN len(list_filter(miles, lambda m: NOT regexp_full_match(m, '[0-9]{1,10}'))) = 0
+      THEN CAST(list_sum(list_transform(miles, lambda m: TRY_CAST(m AS BIGINT))) AS BIGINT) END AS distance,
+    CASE WHEN regexp_matches(flightDate, '(?s)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[T ].*)?\z')
+      THEN CAST(try_strptime(regexp_extract(flightDate, '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})', 1), '%Y-%m-%d') AS DATE) END AS old_day,
+    CASE WHEN starts_with(travelDuration, 'P') THEN
+      1440 * coalesce(TRY_CAST(regexp_extract(travelDuration, '^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?)?', 1) AS DOUBLE), 0)
+      + 60 * coalesce(TRY_CAST(regexp_extract(travelDuration, '^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?)?', 2) AS DOUBLE), 0)
+      + coalesce(TRY_CAST(regexp_extract(travelDuration, '^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?)?', 3) AS DOUBLE), 0) END AS old_minutes
+  FROM cut
+), merged AS (
+  SELECT *, coalesce(first_day, old_day) AS new_day, coalesce(minutes, old_minutes) AS new_minutes,
+    coalesce(CAST(last_day - first_day AS INTEGER), elapsedDays) AS new_elapsed, coalesce(direct, isNonStop) AS new_direct,
+    coalesce(distance, totalTravelDistance) AS new_distance
+  FROM found
+)
+SELECT legID, capturedAt, new_day AS flightDate, CAST(new_minutes AS DOUBLE) AS travelDurationMin, new_elapsed AS elapsedDays,
+  new_direct AS isNonStop, CAST(new_distance AS BIGINT) AS totalTravelDistance,
+  list_filter([
+    CASE WHEN new_day IS NOT NULL AND new_day IS DISTINCT FROM old_day THEN 'flightDate' END,
+    CASE WHEN new_minutes IS NOT NULL AND new_minutes IS DISTINCT FROM old_minutes THEN 'travelDurationMin' END,
+    CASE WHEN new_elapsed IS NOT NULL AND new_elapsed IS DISTINCT FROM elapsedDays THEN 'elapsedDays' END,
+    CASE WHEN new_direct IS NOT NULL AND new_direct IS DISTINCT FROM isNonStop THEN 'isNonStop' END,
+    CASE WHEN new_distance IS NOT NULL AND new_distance IS DISTINCT FROM totalTravelDistance THEN 'totalTravelDistance' END
+  ], lambda x: x IS NOT NULL) AS repaired
+FROM merged
+"""

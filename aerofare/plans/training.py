@@ -12,7 +12,7 @@ cover the number of categories.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -29,30 +29,30 @@ from aerofare.operators.split import assign_folds, assign_holdout
 VECTOR = "vector"
 
 
-def feature_metadata(labels: Sequence[str] | None, slots: Sequence[int] = tuple(range(len(FEATURES)))) -> dict:
-    """ML attribute metadata for a vector of the given feature slots.
+def feature_metadata(labels: Sequence[str] | None, names: Sequence[str] = FEATURES) -> dict:
+    """ML attribute metadata for a vector of the named features.
 
-    With ``labels`` the destination slot is nominal with those values; without,
-    every slot is numeric.
+    With ``labels`` the destination is nominal with those values; without, every
+    feature is numeric.
     """
     numeric, nominal = [], []
-    for idx, slot in enumerate(slots):
-        entry = {"idx": idx, "name": FEATURES[slot]}
-        if labels is not None and slot == CATEGORY_SLOT:
+    for idx, name in enumerate(names):
+        entry = {"idx": idx, "name": name}
+        if labels is not None and name == FEATURES[CATEGORY_SLOT]:
             nominal.append({**entry, "vals": list(labels)})
         else:
             numeric.append(entry)
     attrs = {"numeric": numeric}
     if nominal:
         attrs["nominal"] = nominal
-    return {"ml_attr": {"attrs": attrs, "num_attrs": len(slots)}}
+    return {"ml_attr": {"attrs": attrs, "num_attrs": len(names)}}
 
 
 def with_vector(df: DataFrame, labels: Sequence[str] | None, slots: Sequence[int] | None = None, source: str = "features", output: str = VECTOR) -> DataFrame:
     """Add the feature vector built from (some slots of) the feature array."""
     slots = tuple(range(len(FEATURES))) if slots is None else tuple(slots)
     arr = F.col(source) if slots == tuple(range(len(FEATURES))) else F.array(*[F.col(source)[i] for i in slots])
-    return df.withColumn(output, array_to_vector(arr)).withMetadata(output, feature_metadata(labels, slots))
+    return df.withColumn(output, array_to_vector(arr)).withMetadata(output, feature_metadata(labels, [FEATURES[i] for i in slots]))
 
 
 FIT_PARTITIONS = 4
@@ -178,6 +178,29 @@ def cross_validate(estimator: Estimator, candidates: list[dict], train: DataFram
     return Selection(candidates, scores, chosen, model, time.perf_counter() - start, per_candidate)
 
 
+def fold_trials(estimator: Estimator, params: dict, train: DataFrame, folds: int = NUM_FOLDS) -> list[Callable[[], tuple[int, int, float | None]]]:
+    """One job per hash fold, giving the rows fitted, the rows held out and the R² on them.
+
+    The folds and fits are those of ``cross_validate``, without its refit. Where either side
+    of a fold is empty nothing is fitted and the score is missing.
+    """
+    data = assign_folds(train, folds=folds)
+    held = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
+    total = sum(held.values())
+
+    def trial(k: int) -> Callable[[], tuple[int, int, float | None]]:
+        def run() -> tuple[int, int, float | None]:
+            n = held.get(k, 0)
+            if n in (0, total):
+                return total - n, n, None
+            model = estimator.copy(param_map(estimator, params)).fit(data.filter(F.col("fold") != k))
+            return total - n, *score(model, data.filter(F.col("fold") == k))[:2]
+
+        return run
+
+    return [trial(k) for k in range(folds)]
+
+
 def holdout_validate(estimator: Estimator, candidates: list[dict], train: DataFrame, ratio: float, parallelism: int = DEFAULT_PARALLELISM) -> Selection:
     """Fit each candidate on the hash 'fit' part, score R² on 'validate', refit the best on all rows."""
     start = time.perf_counter()

@@ -18,10 +18,11 @@ from pyspark.sql.types import StructType
 
 from aerofare import workspace
 from aerofare.concurrent import run_together
+from aerofare.functions.dates import utc_date
 from aerofare.operators.prepare import PREPARED_COLUMNS, accepted_rows, rejected_rows
 from aerofare.plans.model_table import MODEL_ROWS_CTE
 from aerofare.sources.tables import itineraries as read_itineraries
-from aerofare.streaming.sinks import AVAILABLE_NOW, append_new, utc_day, with_capture_day, with_search_day
+from aerofare.streaming.sinks import AVAILABLE_NOW, append_new, with_capture_day, with_search_day
 
 
 _CLEAN_SCHEMA = """
@@ -81,7 +82,7 @@ def load_capture_days(spark: SparkSession, itineraries: DataFrame, target: Clean
 
 
 def capture_day_range(itineraries: DataFrame) -> tuple[dt.date, dt.date] | None:
-    r = itineraries.agg(F.min(utc_day("capturedAt")), F.max(utc_day("capturedAt"))).first()
+    r = itineraries.agg(F.min(utc_date("capturedAt")), F.max(utc_date("capturedAt"))).first()
     return None if r[0] is None else (r[0], r[1])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from aerofare.columns import KEY
-from aerofare.functions.dates import lenient_date
+from aerofare.functions.dates import lenient_date, utc_date
 
 AVAILABLE_NOW = {"availableNow": True}
 """Default trigger: take everything that has landed, then stop. Pass e.g.
@@ -31,16 +31,8 @@ def with_search_day(df: DataFrame) -> DataFrame:
     return df.withColumn("searchDay", lenient_date("searchDate"))
 
 
-MICROS_PER_DAY = 86_400_000_000
-
-
-def utc_day(ts: str) -> Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
-
-
 def with_capture_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("captureDay", utc_day("capturedAt"))
+    return df.withColumn("captureDay", utc_date("capturedAt"))
 
 
 def table_schema(rows: DataFrame, partition: str) -> StructType:

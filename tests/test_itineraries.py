@@ -9,6 +9,7 @@ import pytest
 
 from aerofare.columns import SEGMENT_COLUMNS
 from aerofare.operators.history import fare_events, fare_spells, known_at_search
+from aerofare.operators.repair import repaired_itineraries
 from aerofare.operators.segments import latest_itineraries, unfold_segments, uneven_itineraries
 from aerofare.operators.slices import numbered
 
@@ -124,3 +125,23 @@ def test_numbers_follow_the_order_without_gaps(spark):
     rows = spark.range(1000).selectExpr("id", "(id * 7919) % 1000 as place")
     found = {r.place: r.number for r in numbered(rows, ("place",), "number", "rows", slices=6).collect()}
     assert found == {k: k for k in range(1000)}
+
+
+PACKED = ("segmentsDepartureTimeRaw", "segmentsArrivalTimeRaw", "segmentsDepartureTimeEpochSeconds", "segmentsArrivalTimeEpochSeconds", "segmentsDepartureAirportCode", "segmentsDistance")
+
+
+def test_trip_facts_come_from_readable_segments_only(spark):
+    when = dt.datetime(2026, 2, 1)
+    schema = "legID string, capturedAt timestamp, flightDate string, travelDuration string, elapsedDays int, isNonStop boolean, totalTravelDistance int, " + ", ".join(f"{c} string" for c in PACKED)
+    two = ("2026-03-05T19:00||2026-03-06T01:00", "2026-03-05T23:00||2026-03-06T04:30", "60||7200", "3660||12660", "QAA||QBB", "100||250")
+    cases = {
+        # Nothing stated: all five facts are recovered.
+        "all": ((None, None, None, None, None, *two), (dt.date(2026, 3, 5), 210.0, 1, False, 350, ["flightDate", "travelDurationMin", "elapsedDays", "isNonStop", "totalTravelDistance"])),
+        "same": (("2026-3-5", "PT3H30M", 1, False, 350, *two), (dt.date(2026, 3, 5), 210.0, 1, False, 350, [])),
+        # Made-up damage: an impossible day, an empty piece in the middle, signs and words for numbers.
+        "damaged": (("2026-03-07", "PT1H", 0, True, 9, "2026-02-30T19:00", "||2026-03-06", "-5", "12", "", "1||||2"), (dt.date(2026, 3, 7), 60.0, 0, True, 9, [])),
+        "nulls": ((None, "1H", None, None, None, None, None, None, None, None, None), (None, None, None, None, None, [])),
+    }
+    rows = [(leg, when, *given) for leg, (given, _) in cases.items()] * 2
+    found = {r[0]: tuple(r)[2:] for r in repaired_itineraries(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {leg: expected for leg, (_, expected) in cases.items()}

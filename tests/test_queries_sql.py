@@ -51,6 +51,7 @@ CASES = {
     "clean_itinerary_append": (stream_prepare.clean_itinerary_append, stream_prepare.CLEAN_ROWS_SQL),
     "fare_by_lead_time": (analysis.fare_by_lead_time, analysis.FARE_BY_LEAD_TIME_SQL),
     "flight_segments_build": (itineraries.flight_segments_build, itineraries.FLIGHT_SEGMENTS_SQL),
+    "itinerary_repair_build": (itineraries.itinerary_repair_build, itineraries.REPAIRED_ITINERARIES_SQL),
     "fare_history_build": (itineraries.fare_history_build, itineraries.FARE_HISTORY_SQL),
     "fare_known_at_search": (itineraries.fare_known_at_search, itineraries.KNOWN_AT_SEARCH_SQL),
     "destination_fare_encoding": (features.destination_fare_encoding, features.DESTINATION_FARE_ENCODING_SQL),
