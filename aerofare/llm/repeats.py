@@ -9,10 +9,12 @@ Windows need comparing only within an anchor:
 2. runs of equal content form a class, settled by a count or a smallest document;
 3. where an anchor has several classes, one text of each goes to a group task that
    compares windows by an index of its own (see ``phrase_repeats`` and ``byte_repeats``);
-4. anchors with more classes than fit a task are keyed by the whole window instead, and
+4. anchors with more text than fits a task are keyed by the whole window instead, and
    Spark aggregates those.
 
-No step pairs documents, and no task holds more than a bounded group.
+Where an anchor repeats on and on, as in a text of one letter, its run is cut into pieces of
+bounded length, most of them equal. No step pairs documents, and no task holds more than a
+bounded group.
 """
 
 from __future__ import annotations
@@ -29,8 +31,12 @@ from pyspark.sql import functions as F
 from aerofare.llm.words import Tile, mix, prefix_hashes, span_hashes, tiles
 from aerofare.workspace import stored
 
-#: Classes of one anchor that a group task takes; an anchor with more is keyed by whole windows.
-GROUP_RUNS = 20_000
+#: Text of one anchor that a group task takes; an anchor with more is keyed by whole windows.
+GROUP_BYTES = 1 << 22
+#: Windows that travel as one row at most.
+RUN_WINDOWS = 512
+#: Runs whose windows are listed at once.
+LISTED_RUNS = 1_000
 #: Text that a group task indexes at once, from whole anchors.
 BLOCK_BYTES = 1 << 21
 
@@ -111,6 +117,8 @@ def _runs(stretch: Stretch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             np.not_equal(found[1:], found[:-1], out=moved[1:])
             new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
             first = np.flatnonzero(new)
+            within = np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))
+            first = np.flatnonzero(within % RUN_WINDOWS == 0)
             last = np.append(first[1:], len(at)) - 1
             begin, end = at[first], at[last] + stretch.size
             rows = pa.array(tile.first + text[first])
@@ -175,9 +183,7 @@ def _compare(stretch: Stretch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _single(stretch: Stretch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row a window, keyed by its whole content."""
-    for batch in batches:
-        if not len(batch):
-            continue
+    for batch in (whole.slice(at, LISTED_RUNS) for whole in batches for at in range(0, len(whole), LISTED_RUNS)):
         table = pa.Table.from_batches([batch])
         tile, windows = _block(stretch, table)
         keys = span_hashes(prefix_hashes(windows.units.codes), windows.at, windows.at + stretch.size)
@@ -191,7 +197,7 @@ def with_keys(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_order"), F.xxhash64("doc_id", "text").alias("row"), "text")
 
 
-def repeated_ranges(spark: SparkSession, documents: DataFrame, stretch: Stretch, group_runs: int = GROUP_RUNS) -> DataFrame:
+def repeated_ranges(spark: SparkSession, documents: DataFrame, stretch: Stretch, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """(doc_order, row, ranges): byte ranges of each text covered by repeated windows.
 
     ``documents`` comes from ``with_keys``. Ranges may overlap and have no order; texts
@@ -208,7 +214,7 @@ def repeated_ranges(spark: SparkSession, documents: DataFrame, stretch: Stretch,
     text = F.col("text").cast("binary")
     cut = F.transform("runs", lambda r: F.struct(r.anchor.alias("anchor"), r.run.alias("run"), F.substring(text, r.start + 1, r.stop - r.start).alias("content")))
     texts = documents.join(wanted, ["doc_order", "row"]).select("doc_order", F.inline(cut))
-    large = mixed.groupBy("anchor").count().filter(F.col("count") > group_runs).select("anchor")
+    large = mixed.groupBy("anchor").agg(F.sum(F.col("stop") - F.col("start")).alias("size")).filter(F.col("size") > group_bytes).select("anchor")
     texts = stored(spark, texts, "run-texts")
 
     small = texts.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")

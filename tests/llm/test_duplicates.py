@@ -11,6 +11,7 @@ from aerofare.llm.byte_repeats import PERIOD, difference_cover, remove_repeated_
 from aerofare.llm.components import connected_components
 from aerofare.llm.near_duplicates import near_duplicate_groups
 from aerofare.llm.phrase_repeats import remove_repeated_phrases
+from aerofare.llm.repeats import GROUP_BYTES
 
 SCHEMA = "doc_id long, text string, band long, run long"
 
@@ -91,15 +92,22 @@ def test_components_of_a_long_chain(spark):
     assert {k: found.get(k, k) for k in (1, 17, 40, 95, 100)} == {1: 0, 17: 0, 40: 0, 95: 90, 100: 90}
 
 
-@pytest.mark.parametrize("group_runs", [20_000, 2])
-def test_phrases_of_earlier_documents_go(spark, group_runs):
-    rows = texts()
+def unbroken() -> list[str]:
+    """Long texts of one unit or of a few in turn, over and over, with a break in some."""
+    rows = ["a " * n for n in (40, 700, 1300, 1900)] + ["b a c " * 500, "a c b " * 450 + "a " * 300]
+    return rows + ["x" * 1500, "x" * 2100 + "y" + "x" * 900, "xyz" * 700, "xyz" * 400 + "q" + "zxy" * 300]
+
+
+@pytest.mark.parametrize("made", [texts, unbroken])
+@pytest.mark.parametrize("group_bytes", [GROUP_BYTES, 2])
+def test_phrases_of_earlier_documents_go(spark, made, group_bytes):
+    rows = made()
     first: dict[tuple[str, ...], int] = {}
     for k, text in enumerate(rows):
         own = words_of(text)
         for at in range(len(own) - 49):
             first.setdefault(tuple(own[at : at + 50]), k)
-    found = {r.doc_id: r for r in remove_repeated_phrases(spark, table(spark, rows), group_runs=group_runs).collect()}
+    found = {r.doc_id: r for r in remove_repeated_phrases(spark, table(spark, rows), group_bytes=group_bytes).collect()}
     for k, text in enumerate(rows):
         own = words_of(text)
         gone = {at + j for at in range(len(own) - 49) if first[tuple(own[at : at + 50])] < k for j in range(50)}
@@ -107,15 +115,16 @@ def test_phrases_of_earlier_documents_go(spark, group_runs):
         assert (found[k].n_words, found[k].n_removed) == (len(own), len(gone))
 
 
-@pytest.mark.parametrize("group_runs", [20_000, 2])
-def test_strings_that_occur_twice_go(spark, group_runs):
-    rows = texts()
+@pytest.mark.parametrize("made", [texts, unbroken])
+@pytest.mark.parametrize("group_bytes", [GROUP_BYTES, 2])
+def test_strings_that_occur_twice_go(spark, made, group_bytes):
+    rows = made()
     data = [(t or "").encode() for t in rows]
     seen: dict[bytes, int] = {}
     for own in data:
         for at in range(len(own) - 199):
             seen[own[at : at + 200]] = seen.get(own[at : at + 200], 0) + 1
-    found = {r.doc_id: r for r in remove_repeated_strings(spark, table(spark, rows), group_runs=group_runs).collect()}
+    found = {r.doc_id: r for r in remove_repeated_strings(spark, table(spark, rows), group_bytes=group_bytes).collect()}
     for k, own in enumerate(data):
         gone = {at + j for at in range(len(own) - 199) if seen[own[at : at + 200]] > 1 for j in range(200)}
         assert bytes(found[k].kept) == bytes(b for j, b in enumerate(own) if j not in gone)
