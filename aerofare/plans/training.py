@@ -62,8 +62,8 @@ FIT_PARTITIONS = 4
 def spread(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
     """Training rows in at least so many partitions.
 
-    A seeded forest depends on how its rows are placed, so the number is never taken
-    from the cluster: the same table gives the same model on any number of cores.
+    A seeded forest depends on how its rows are placed. The number is never taken from the
+    cluster, so a table gives the same model wherever it is read in the same partitions.
     """
     return df if df.rdd.getNumPartitions() >= partitions else df.repartition(partitions)
 
