@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from aerofare.columns import PAIR
-from aerofare.streaming.sinks import AVAILABLE_NOW
+from aerofare.streaming.sinks import AVAILABLE_NOW, BATCH_BYTES
 
 WINNER_FIELDS = ("updateId", "op", "baseFare", "totalFare", "seatsRemaining", "capturedAt")
 RESULT_COLUMNS = ("legID", "searchDate", "updateId", "baseFare", "totalFare", "seatsRemaining", "capturedAt", "messages")
@@ -67,11 +67,11 @@ def start_latest_fares(
     landing: str,
     schema: StructType,
     target: LatestFares,
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = BATCH_BYTES,
     trigger: dict | None = None,
     redelivery_window: str | None = None,
 ) -> StreamingQuery:
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+    source = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target.changes_path}/batch={batch_id}")

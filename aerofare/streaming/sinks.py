@@ -22,6 +22,11 @@ AVAILABLE_NOW = {"availableNow": True}
 """Default trigger: take everything that has landed, then stop. Pass e.g.
 ``{"processingTime": "1 minute"}`` to keep a stream running."""
 
+BATCH_BYTES = 256 << 20
+"""Size of the files that one micro-batch takes; a single larger file makes a batch of its own.
+
+Bounded by bytes and not by a number of files, so that many small files cost few batches."""
+
 MAX_PRUNED_PARTITIONS = 10_000
 """Largest number of partition values listed explicitly for pruning; more reads every partition."""
 

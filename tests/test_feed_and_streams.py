@@ -235,3 +235,16 @@ def test_lines_with_a_wrong_field_count_are_reported(spark):
 def test_clean_loader_takes_an_empty_table(spark, small_dir):
     empty = spark.read.parquet(f"{small_dir}/itineraries.parquet").limit(0)
     assert load_incrementally(spark, empty).rows(spark).collect() == []
+
+
+def test_many_small_files_make_few_batches(spark, small_dir):
+    feed = fare_updates(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="batches-", dir=spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    feed.repartition(6).write.parquet(root + "/landing")
+    results = []
+    for name, size, batches in (("whole", {}, 1), ("single", {"bytes_per_trigger": 1}, 6)):
+        target = LatestFares(f"{root}/{name}")
+        start_latest_fares(spark, root + "/landing", feed.schema, target, **size).awaitTermination()
+        assert len([x for x in os.listdir(target.changes_path) if x.startswith("batch=")]) == batches
+        results.append(sorted(tuple(r) for r in publish_latest(spark, target).collect()))
+    assert results[0] == results[1]
