@@ -68,9 +68,17 @@ DECLARED_TYPES = {
 }
 
 
-def write_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write headed comma-separated part files; each task writes its own part."""
-    df.write.mode(mode).options(**EXPORT_OPTIONS).csv(path)
+#: Rows of one exported file, about 70 MB of itineraries.
+FILE_ROWS = 100_000
+
+
+def write_export(df: DataFrame, path: str, mode: str = "errorifexists", file_rows: int = FILE_ROWS) -> None:
+    """Write headed comma-separated part files; each task writes its own parts.
+
+    No file gets more than ``file_rows`` rows, since a file whose values may hold line
+    breaks is read by one task.
+    """
+    df.write.mode(mode).options(**EXPORT_OPTIONS).option("maxRecordsPerFile", file_rows).csv(path)
 
 
 def read_inferred(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

@@ -89,6 +89,15 @@ def test_csv_export_round_trip(spark, small_dir):
     assert report["capturedAt"] == "timestamp" and report["isBasicEconomy"] == "boolean"
 
 
+def test_csv_export_cuts_large_parts_into_files(spark, small_dir):
+    df = itineraries(spark, small_dir).coalesce(1)
+    path = tempfile.mkdtemp(prefix="export-", dir=spark.conf.get("spark.checkpoint.dir").removeprefix("file:")) + "/x"
+    csv.write_export(df, path, file_rows=100)
+    back = csv.read_inferred(spark, path, multiline=True)
+    per_file = [r["count"] for r in back.groupBy("_metadata.file_name").count().collect()]
+    assert max(per_file) == 100 and sum(per_file) == df.count()
+
+
 def test_typed_load_names_misfit_columns(spark, small_dir):
     df = _odd_frame(spark, small_dir)
     root = tempfile.mkdtemp(prefix="typed-", dir=spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
