@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aerofare.sources.csv import DECLARED_TYPES, bad_records, parse_lines, typed_rows
-from aerofare.streaming.sinks import AVAILABLE_NOW
+from aerofare.streaming.sinks import AVAILABLE_NOW, BATCH_BYTES
 
 
 @dataclass(frozen=True)
@@ -40,9 +40,9 @@ class RawTable:
         return spark.read.parquet(self.bad_records_path).drop("batch")
 
 
-def start_export_ingest(spark: SparkSession, landing: str, target: RawTable, files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
+def start_export_ingest(spark: SparkSession, landing: str, target: RawTable, bytes_per_trigger: int = BATCH_BYTES, trigger: dict | None = None) -> StreamingQuery:
     """Watch ``landing`` for export files and ingest every file that is there or arrives."""
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).text(landing)
+    lines = spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger).text(landing)
     parsed = parse_lines(lines)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

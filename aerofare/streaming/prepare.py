@@ -22,7 +22,7 @@ from aerofare.functions.dates import utc_date
 from aerofare.operators.prepare import PREPARED_COLUMNS, accepted_rows, rejected_rows
 from aerofare.plans.model_table import MODEL_ROWS_CTE
 from aerofare.sources.tables import itineraries as read_itineraries
-from aerofare.streaming.sinks import AVAILABLE_NOW, append_new, with_capture_day, with_search_day
+from aerofare.streaming.sinks import AVAILABLE_NOW, BATCH_BYTES, append_new, with_capture_day, with_search_day
 
 
 _CLEAN_SCHEMA = """
@@ -119,7 +119,7 @@ def start_prepare_stream(
     landing: str,
     schema: StructType,
     target: CleanTable,
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = BATCH_BYTES,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Prepare itinerary files as they land; each micro-batch is appended idempotently.
@@ -127,7 +127,7 @@ def start_prepare_stream(
     A copy arriving in a later micro-batch finds its key already in the table and
     is dropped; late rows are kept, since no watermark discards them.
     """
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+    source = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         load_batch(batch.sparkSession, batch, target)
