@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from aerofare.columns import KEY, LABEL
 from aerofare.operators.prepare import accepted_rows
-from aerofare.streaming.sinks import AVAILABLE_NOW, append_new, read_table, with_capture_day
+from aerofare.streaming.sinks import AVAILABLE_NOW, BATCH_BYTES, append_new, read_table, with_capture_day
 
 
 @dataclass(frozen=True)
@@ -48,11 +48,11 @@ def start_scoring_stream(
     schema: StructType,
     model_path: str,
     target: Predictions,
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = BATCH_BYTES,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     model = PipelineModel.load(model_path)
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+    source = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         score_batch(batch.sparkSession, model, batch, target)
