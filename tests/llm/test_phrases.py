@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from aerofare.llm.phrases import collocations
+from aerofare.llm.phrases import _sampled, collocations
 
 SCHEMA = "lang string, text string, n long, phrase string"
 
@@ -60,3 +62,16 @@ def test_scores_are_exact_beyond_64_bits(spark):
     row = spark.range(1).select(F.lit(10**15 - 1).cast("decimal(18,0)").alias("a"), F.lit(10**17 - 3).cast("decimal(18,0)").alias("n"))
     row = row.select((F.col("a") * F.col("n") * F.lit(1000).cast("decimal(4,0)")).alias("above"), (F.col("n") * F.col("n")).alias("below"))
     assert row.select(F.expr("above div below")).first()[0] == 1000 * (10**15 - 1) // (10**17 - 3)
+
+
+def test_counting_needs_little_memory():
+    draw = random.Random(1)
+    texts = [" ".join(str(draw.randrange(10**4)) for _ in range(2000)) for _ in range(500)]
+    batch = pa.record_batch([["en"] * len(texts), texts], ["lang", "text"])
+    tracemalloc.start()
+    try:
+        for _ in _sampled(iter([batch])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
