@@ -96,6 +96,8 @@ def test_csv_export_cuts_large_parts_into_files(spark, small_dir):
     back = csv.read_inferred(spark, path, multiline=True)
     per_file = [r["count"] for r in back.groupBy("_metadata.file_name").count().collect()]
     assert max(per_file) == 100 and sum(per_file) == df.count()
+    report = [(r["name"], r["type"]) for r in csv.schema_report(spark, back).collect()]
+    assert report == [(name, "timestamp" if name == "capturedAt" else kind) for name, kind in df.dtypes]
 
 
 def test_typed_load_names_misfit_columns(spark, small_dir):
