@@ -173,7 +173,7 @@ def holdout_stump(spark: SparkSession, folder: str, ratio: float = STUMP_HOLDOUT
 def tune(spark: SparkSession, table: ModelTable, m: Method, parallelism: int = training.DEFAULT_PARALLELISM) -> tuple[Selection, tuple]:
     """Search the method's candidates on train rows, refit the winner, measure it on test rows."""
     check_max_bins(m, len(table.labels))
-    train, test = training.train_and_test(spark, table, table.labels)
+    train, test = training.vector_rows(spark, table, table.labels)
     estimator = training.estimator_for(m.family)
     if m.method == "cross_validation":
         sel = training.cross_validate(estimator, m.candidates, train, int(m.settings.get("numFolds", NUM_FOLDS)), parallelism)

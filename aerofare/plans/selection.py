@@ -121,15 +121,17 @@ def forest_cross_validation_folds(spark: SparkSession, folder: str) -> DataFrame
     """Each fold's validation R² for every cross-validated forest and boosted-tree candidate."""
     table = model_table_for(spark, folder)
     found = methods(tuning_grid(spark, folder))
-    train, _ = training.train_and_test(spark, table, table.labels)
-    keys, jobs = [], []
+    train, _ = training.vector_rows(spark, table, table.labels)
+    keys, scores = [], []
     for family in FAMILIES:
         m = found.get((family, "cross_validation"), Method(family, "cross_validation"))
         check_max_bins(m, len(table.labels))
-        for number, params in enumerate(m.candidates, start=1):
-            trials = training.fold_trials(training.estimator_for(family), params, train, int(m.settings.get("numFolds", NUM_FOLDS)))
-            keys += [(family, number, fold, *(params.get(p) for p in TUNED)) for fold in range(len(trials))]
-            jobs += trials
-    scores = run_all(spark, jobs, training.DEFAULT_PARALLELISM)
+        estimator, folds = training.estimator_for(family), int(m.settings.get("numFolds", NUM_FOLDS))
+        with training.kept(training.fold_rows(estimator, train, folds)) as data:
+            jobs = []
+            for number, params in enumerate(m.candidates, start=1):
+                keys += [(family, number, fold, *(params.get(p) for p in TUNED)) for fold in range(folds)]
+                jobs += training.fold_trials(estimator, params, data, folds)
+            scores += run_all(spark, jobs, training.DEFAULT_PARALLELISM)
     schema = "family string, candidate int, fold int, numTrees int, maxDepth int, maxBins int, maxIter int, n_fit bigint, n_scored bigint, r2 double"
     return spark.createDataFrame([(*key, *score) for key, score in zip(keys, scores, strict=True)], schema)

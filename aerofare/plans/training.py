@@ -12,9 +12,11 @@ cover the number of categories.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -68,6 +70,21 @@ def spread(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
     return df if df.rdd.getNumPartitions() >= partitions else df.repartition(partitions)
 
 
+@contextmanager
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` computed once for all fits of a search, and let go after it.
+
+    A fit reads its rows three times before it has binned them. They stay on disk, since
+    the binned rows need the memory, and are filled before fits start side by side.
+    """
+    rows = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def forest(**params) -> RandomForestRegressor:
     params.setdefault("seed", SEED)
     params.setdefault("featuresCol", VECTOR)
@@ -156,6 +173,11 @@ def _mean(values: list[float | None]) -> float | None:
     return None if not values or any(v is None for v in values) else sum(values) / len(values)
 
 
+def fold_rows(estimator: Estimator, train: DataFrame, folds: int = NUM_FOLDS) -> DataFrame:
+    """What fits and scores of a cross-validation read: label, feature vector and hash fold."""
+    return assign_folds(train, folds=folds).select(LABEL, estimator.getFeaturesCol(), "fold")
+
+
 def cross_validate(estimator: Estimator, candidates: list[dict], train: DataFrame, folds: int = NUM_FOLDS, parallelism: int = DEFAULT_PARALLELISM) -> Selection:
     """k-fold cross-validation on hash folds of the training rows, then a refit on all of them.
 
@@ -164,27 +186,26 @@ def cross_validate(estimator: Estimator, candidates: list[dict], train: DataFram
     folds; all candidate-fold fits run concurrently.
     """
     start = time.perf_counter()
-    data = assign_folds(train, folds=folds)
-    trials = [
-        (ci, data.filter(F.col("fold") != k), data.filter(F.col("fold") == k))
-        for ci in range(len(candidates))
-        for k in range(folds)
-    ]
-    per_candidate, model = _select(estimator, candidates, train, trials, parallelism)
-    scores = [_mean([r2 for _, r2 in rows]) for rows in per_candidate]
-    chosen = first_best(scores)
-    if model is None:
-        model = estimator.copy(param_map(estimator, candidates[chosen])).fit(train)
+    with kept(fold_rows(estimator, train, folds)) as data:
+        trials = [
+            (ci, spread(data.filter(F.col("fold") != k)), data.filter(F.col("fold") == k))
+            for ci in range(len(candidates))
+            for k in range(folds)
+        ]
+        per_candidate, model = _select(estimator, candidates, spread(data), trials, parallelism)
+        scores = [_mean([r2 for _, r2 in rows]) for rows in per_candidate]
+        chosen = first_best(scores)
+        if model is None:
+            model = estimator.copy(param_map(estimator, candidates[chosen])).fit(spread(data))
     return Selection(candidates, scores, chosen, model, time.perf_counter() - start, per_candidate)
 
 
-def fold_trials(estimator: Estimator, params: dict, train: DataFrame, folds: int = NUM_FOLDS) -> list[Callable[[], tuple[int, int, float | None]]]:
+def fold_trials(estimator: Estimator, params: dict, data: DataFrame, folds: int = NUM_FOLDS) -> list[Callable[[], tuple[int, int, float | None]]]:
     """One job per hash fold, giving the rows fitted, the rows held out and the R² on them.
 
-    The folds and fits are those of ``cross_validate``, without its refit. Where either side
-    of a fold is empty nothing is fitted and the score is missing.
+    ``data`` are the ``fold_rows``. The fits are those of ``cross_validate``, without its refit.
+    Where either side of a fold is empty nothing is fitted and the score is missing.
     """
-    data = assign_folds(train, folds=folds)
     held = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
     total = sum(held.values())
 
@@ -193,7 +214,7 @@ def fold_trials(estimator: Estimator, params: dict, train: DataFrame, folds: int
             n = held.get(k, 0)
             if n in (0, total):
                 return total - n, n, None
-            model = estimator.copy(param_map(estimator, params)).fit(data.filter(F.col("fold") != k))
+            model = estimator.copy(param_map(estimator, params)).fit(spread(data.filter(F.col("fold") != k)))
             return total - n, *score(model, data.filter(F.col("fold") == k))[:2]
 
         return run
@@ -204,20 +225,24 @@ def fold_trials(estimator: Estimator, params: dict, train: DataFrame, folds: int
 def holdout_validate(estimator: Estimator, candidates: list[dict], train: DataFrame, ratio: float, parallelism: int = DEFAULT_PARALLELISM) -> Selection:
     """Fit each candidate on the hash 'fit' part, score R² on 'validate', refit the best on all rows."""
     start = time.perf_counter()
-    parted = assign_holdout(train, ratio)
-    fit_rows = parted.filter(F.col("part") == "fit")
-    validate_rows = parted.filter(F.col("part") == "validate")
-    trials = [(ci, fit_rows, validate_rows) for ci in range(len(candidates))]
-    per_candidate, model = _select(estimator, candidates, train, trials, parallelism)
-    scores = [rows[0][1] for rows in per_candidate]
-    chosen = first_best(scores)
-    if model is None:
-        model = estimator.copy(param_map(estimator, candidates[chosen])).fit(train)
+    with kept(assign_holdout(train, ratio).select(LABEL, estimator.getFeaturesCol(), "part")) as parted:
+        fit_rows = spread(parted.filter(F.col("part") == "fit"))
+        validate_rows = parted.filter(F.col("part") == "validate")
+        trials = [(ci, fit_rows, validate_rows) for ci in range(len(candidates))]
+        per_candidate, model = _select(estimator, candidates, spread(parted), trials, parallelism)
+        scores = [rows[0][1] for rows in per_candidate]
+        chosen = first_best(scores)
+        if model is None:
+            model = estimator.copy(param_map(estimator, candidates[chosen])).fit(spread(parted))
     return Selection(candidates, scores, chosen, model, time.perf_counter() - start, per_candidate)
 
 
+def vector_rows(spark: SparkSession, table, labels: Sequence[str] | None, slots: Sequence[int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows of a model table with their feature vectors, for a search, which spreads what it fits."""
+    return with_vector(table.train(spark), labels, slots), with_vector(table.test(spark), labels, slots)
+
+
 def train_and_test(spark: SparkSession, table, labels: Sequence[str] | None, slots: Sequence[int] | None = None, partitions: int = FIT_PARTITIONS) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows of a model table with their feature vectors."""
-    train = spread(with_vector(table.train(spark), labels, slots), partitions)
-    test = with_vector(table.test(spark), labels, slots)
-    return train, test
+    """Training and test rows of a model table with their feature vectors, ready for one fit."""
+    train, test = vector_rows(spark, table, labels, slots)
+    return spread(train, partitions), test

@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from aerofare.columns import LABEL
 from aerofare.operators.split import assign_holdout
 from aerofare.plans import forecast, models, selection, training
 from aerofare.plans.model_table import model_table_for
@@ -31,6 +32,31 @@ def test_shorter_boosting_runs_are_read_off_the_longest(spark, table):
     assert validation_scores([short], fit_rows, held_out.limit(0)) == {short: None}
 
 
+def counted(spark, rows):
+    """``rows``, and how often any of them has been computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def passed(fare):
+        seen.add(1)
+        return fare
+
+    return rows.withColumn(LABEL, passed(LABEL)), seen
+
+
+def test_tuning_computes_its_training_rows_once(spark, table):
+    train, _ = training.train_and_test(spark, table, table.labels)
+    depths = [{"maxDepth": 0}, {"maxDepth": 1}]
+    searches = (
+        lambda rows: training.cross_validate(training.stump(), depths, rows),
+        lambda rows: training.holdout_validate(training.stump(), depths, rows, 0.75),
+    )
+    for search in searches:
+        rows, seen = counted(spark, train)
+        search(rows)
+        assert seen.value == train.count()
+
+
 def test_best_model_is_the_first_of_the_highest_scores(spark, small_dir):
     rows = selection.best_fare_model(spark, small_dir).collect()
     assert len(rows) == 12 and len({(r.family, r.trees, r.maxDepth) for r in rows}) == 12
