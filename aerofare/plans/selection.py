@@ -94,11 +94,11 @@ def search_models(spark: SparkSession, table: ModelTable, candidates: list[Candi
     Of equal scores the first candidate wins. Test rows are read only after the choice.
     """
     check_max_bins(Method("boosted", "search", candidates=[{"maxBins": BOOSTED_BINS}]), len(table.labels))
-    train, test = training.train_and_test(spark, table, table.labels)
-    parted = assign_holdout(train, ratio)
-    scores = validation_scores(candidates, parted.filter("part = 'fit'"), parted.filter("part = 'validate'"))
-    chosen = candidates[training.first_best(list(scores.values()))]
-    model = chosen.estimator().fit(train)
+    train, test = training.vector_rows(spark, table, table.labels)
+    with training.kept(assign_holdout(train, ratio).select(LABEL, training.VECTOR, "part")) as parted:
+        scores = validation_scores(candidates, training.spread(parted.filter("part = 'fit'")), parted.filter("part = 'validate'"))
+        chosen = candidates[training.first_best(list(scores.values()))]
+        model = chosen.estimator().fit(training.spread(parted))
     _, r2, rmse = training.score(model, test)
     return Search(scores, chosen, scoring_pipeline(table.labels, model), r2, rmse)
 

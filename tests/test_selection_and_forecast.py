@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aerofare.columns import LABEL
 from aerofare.operators.split import assign_holdout
 from aerofare.plans import forecast, models, selection, training
-from aerofare.plans.model_table import model_table_for
+from aerofare.plans.model_table import ModelTable, model_table_for
 from aerofare.plans.selection import Candidate, validation_scores
 
 
@@ -57,6 +57,14 @@ def test_tuning_computes_its_training_rows_once(spark, table):
         assert seen.value == train.count()
 
 
+def test_model_search_computes_its_training_rows_once(spark, table, monkeypatch):
+    n_train = table.train(spark).count()
+    rows, seen = counted(spark, table.train(spark))
+    monkeypatch.setattr(ModelTable, "train", lambda *_: rows)
+    selection.search_models(spark, table, [Candidate("forest", 2, 2), Candidate("boosted", 2, 2)])
+    assert seen.value == n_train
+
+
 def test_best_model_is_the_first_of_the_highest_scores(spark, small_dir):
     rows = selection.best_fare_model(spark, small_dir).collect()
     assert len(rows) == 12 and len({(r.family, r.trees, r.maxDepth) for r in rows}) == 12
